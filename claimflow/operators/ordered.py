@@ -24,6 +24,14 @@ def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group of its own)."""
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str], by=(),
                descending: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows at or before each row in ``order_col`` order.
@@ -40,7 +48,7 @@ def cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str], by=(),
     splits = base.groupBy(*by).agg(
         F.percentile_approx(key, F.array(*[F.lit(f) for f in fracs]), F.lit(10000)).alias("_splits"))
     if by:
-        tagged = base.join(splits, by)
+        tagged = join_on(base, splits, by)
     else:
         tagged = base.crossJoin(F.broadcast(splits))
     tagged = tagged.withColumn(
@@ -54,7 +62,7 @@ def cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str], by=(),
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket", *[
         F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
-    out = tagged.join(offsets, [*by, "_bucket"])
+    out = join_on(tagged, offsets, [*by, "_bucket"])
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_in_{c}"))
     return out.drop("_bucket", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
@@ -88,7 +96,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=(
         wanted.select(*by, "_q", "_frac", F.least(F.col("_lo") + 1, F.col("_size") - 1).alias("_pos"),
                       F.lit(1).alias("_side")))
     if by:
-        hit = ranked.join(wanted, by)
+        hit = join_on(ranked, wanted, by)
     else:
         hit = ranked.crossJoin(F.broadcast(wanted))
     hit = hit.filter((F.col("_start") <= F.col("_pos")) & (F.col("_pos") < F.col("cum__n")))
@@ -100,7 +108,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=(
     wide = picked.groupBy(*by).pivot("_q", list(probs)).agg(F.first("_x"))
     if by:
         groups = df.select(*by).distinct()
-        wide = groups.join(wide, by, "left")
+        wide = join_on(groups, wide, by, "left")
     else:
         one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
         wide = one.join(wide.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
