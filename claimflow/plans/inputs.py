@@ -17,7 +17,7 @@ from claimflow.sources.tables import current_claims, history_claims, is_finite,
 
 CLAIM_COLUMNS = (
     "claim_ref", "client_code", "qualified_on", "family", "category", "subcategory", "segment",
-    "channel", "region", "market", "client_priority", "branch_code", "amount_requested",
+    "channel", "region", "market", "client_priority", "private_bank", "branch_code", "amount_requested",
     "revenue_cum", "tenure_years", "est_delay_days", "amount_paid", "justified",
 )
 
