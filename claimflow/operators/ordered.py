@@ -68,9 +68,36 @@ def cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str], by=(),
     return out.drop("_bucket", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=(),
+                    method: str = "counts") -> DataFrame:
     """Exact quantiles with linear interpolation, one row per group.
 
+    ``method="counts"`` (the default) first counts rows per group and
+    distinct value, a map-side combined aggregate, and then runs Spark's
+    exact ``percentile`` with those counts as frequencies: a group's final
+    task holds its distinct values, never its rows.  ``method="ranks"`` is
+    for groups with unbounded distinct values: see :func:`ranked_quantiles`.
+    NULL and NaN values are ignored; a group with no value gets NULL.
+    """
+    if method == "ranks":
+        return ranked_quantiles(df, value_col, probs, by)
+    by = _as_list(by)
+    vals = df.select(*by, F.col(value_col).cast("double").alias("_v"))
+    vals = vals.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ps = F.array(*[F.lit(float(p)) for p in probs.values()])
+    if by:
+        agg = counts.groupBy(*by).agg(F.percentile("_v", ps, F.col("_n")).alias("_q"))
+        groups = df.select(*by).distinct()
+        agg = join_on(groups, agg, by, "left")
+    else:
+        agg = counts.agg(F.percentile("_v", ps, F.col("_n")).alias("_q"))
+    return agg.select(*by, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(probs)])
+
+
+def ranked_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=()) -> DataFrame:
+    """Exact quantiles with linear interpolation from bucketed running counts.
+
     For ``n`` values the p-quantile sits at 0-based rank ``h = p (n - 1)``
     and interpolates between ranks ``floor(h)`` and ``floor(h) + 1``, as the
     usual "linear" method does.  NULL and NaN values are ignored; a group
