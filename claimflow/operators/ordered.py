@@ -140,3 +140,28 @@ def ranked_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=
         one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
         wide = one.join(wide.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
     return wide.select(*by, *[F.col(n).cast("double").alias(n) for n in probs])
+
+
+def hash_rank(df: DataFrame, key: str, by=(), seed: int = 42, buckets: int = 1024,
+              out: str = "rank") -> DataFrame:
+    """Add ``out``: the 1-based rank of each row within ``by`` in a seeded pseudo-random order.
+
+    The order is ``xxhash64(key, seed)`` with ``key`` breaking ties, so it is
+    the same for the same seed and input whatever the partitioning.  Rows are
+    spread over ``buckets`` ranges of the hash, each bucket is sorted on its
+    own, and each row's rank is its place in the bucket plus the sizes of the
+    earlier buckets (a table of at most ``groups x buckets`` rows).  A large
+    group is therefore sorted by many tasks, never by one.
+    """
+    by = _as_list(by)
+    h = F.xxhash64(F.col(key), F.lit(seed))
+    # the top bits of a uniform hash split a group into near-equal ranges
+    b = F.shiftrightunsigned(h, 64 - max(1, (buckets - 1).bit_length())).cast("int")
+    tagged = df.withColumn("_h", h).withColumn("_b", b)
+    inner = Window.partitionBy(*by, "_b").orderBy(F.col("_h"), F.col(key))
+    tagged = tagged.withColumn("_in", F.row_number().over(inner))
+    sizes = tagged.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_sz"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_b", F.coalesce(F.sum("_sz").over(before), F.lit(0)).alias("_off"))
+    ranked = join_on(tagged, offsets, [*by, "_b"])
+    return ranked.withColumn(out, (F.col("_off") + F.col("_in")).cast("long")).drop("_h", "_b", "_in", "_off")

@@ -66,3 +66,15 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def materialize(df, spark: SparkSession, name: str):
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    Used before iterative work (cross-validation, tuning, permutations) so
+    that every pass reads a written table instead of recomputing the whole
+    lineage, and a lost executor costs only a re-read.
+    """
+    path = work_path(spark, "stage", name, fresh=True)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
