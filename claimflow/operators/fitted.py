@@ -42,6 +42,12 @@ class FittedStep:
             with open(os.path.join(path, "_meta.json"), "w") as fh:
                 json.dump(meta, fh)
 
+    def frozen(self, spark: SparkSession, path: str) -> "FittedStep":
+        """Save the step and return it reloaded, so its lookups are small written tables
+        rather than plans that re-read the training data on every use."""
+        self.save(path)
+        return type(self).load(spark, path)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedStep":
         meta = json.loads(spark.read.text(f"{path}/_meta").first()[0])
