@@ -78,11 +78,18 @@ def train_forest(spark: SparkSession, root: str) -> DataFrame:
     return _train_test(spark, root, L.forest(SEED))
 
 
-def out_of_fold_scores(data: DataFrame, estimator_factory, folds: int = FOLDS, threads: int = 4) -> DataFrame:
-    """Score each fold with a model fitted on the other folds; fits run as concurrent Spark jobs."""
+def out_of_fold_scores(data: DataFrame, estimator_factory, folds: int = FOLDS, threads: int = 4,
+                       estimator_pipeline=None) -> DataFrame:
+    """Score each fold with a model fitted on the other folds; fits run as concurrent Spark jobs.
+
+    ``estimator_pipeline`` wraps the estimator in its feature stages (the
+    default claim pipeline when not given).
+    """
+    wrap = estimator_pipeline or L.classifier_pipeline
+
     def one(k):
         train = data.filter(F.col("fold") != k)
-        _, scored = L.fit_score(L.classifier_pipeline(estimator_factory()), train, data.filter(F.col("fold") == k))
+        _, scored = L.fit_score(wrap(estimator_factory()), train, data.filter(F.col("fold") == k))
         return scored.select("claim_ref", "fold", "label", "score")
     with ThreadPoolExecutor(max_workers=threads) as pool:
         parts = list(pool.map(one, range(folds)))
