@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.text import clean_text
 from claimflow.plans.inputs import current_frame, history_frame
+from claimflow.plans.sql_parts import clean_sql, latest_sql
 from claimflow.session import work_path
 from claimflow.sources import exports as X
 from claimflow.sources import files
@@ -100,3 +101,13 @@ def write_report(spark: SparkSession, root: str, out: str | None = None) -> Data
         raise RuntimeError("report read back differs from the rows written")
     return back_csv.orderBy(F.col("family").asc_nulls_first())
 
+
+
+# Reference SQL (DuckDB, tables as views): rows, labels and families of each period.
+LOAD_PERIODS_SQL = f"""
+SELECT period, CAST(count(*) AS BIGINT) AS rows, CAST(count(justified) AS BIGINT) AS labelled,
+       coalesce(avg(justified), 0.0) AS label_rate, CAST(count(DISTINCT {clean_sql('family')}) AS BIGINT) AS families
+FROM (SELECT 'train' AS period, justified, family FROM {latest_sql('claims_history')}
+      UNION ALL SELECT 'test', justified, family FROM {latest_sql('claims_current')})
+GROUP BY period
+"""

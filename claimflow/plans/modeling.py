@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import evaluation as E
 from claimflow.operators import learn as L
+from claimflow.plans.sql_parts import latest_sql
 from claimflow.session import materialize, work_path
 from claimflow.sources.bundles import Bundle
 from claimflow.sources.tables import current_claims, history_claims
@@ -248,3 +249,13 @@ def model_bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return out.select("claim_ref", "score_before",
                       F.when(F.col("score_after") == F.col("_best"), F.col("score_after")).alias("score_after"))
 
+
+
+# Reference SQL (DuckDB, tables as views): class-balancing weights of labelled history claims.
+CLASS_WEIGHTS_SQL = f"""
+WITH h AS (SELECT claim_ref, CAST(justified AS INTEGER) AS label FROM {latest_sql('claims_history')}
+           WHERE justified IS NOT NULL),
+w AS (SELECT CASE WHEN count(*) FILTER (WHERE label = 1) = 0 THEN NULL
+                  ELSE count(*) FILTER (WHERE label = 0) / count(*) FILTER (WHERE label = 1) END AS w FROM h)
+SELECT claim_ref, label, CASE WHEN label = 1 THEN w ELSE 1.0 END AS weight FROM h CROSS JOIN w
+"""

@@ -18,6 +18,7 @@ from claimflow.operators import encoders as X
 from claimflow.operators import features as FT
 from claimflow.plans.inputs import current_frame, history_frame
 from claimflow.sources.tables import CURRENT, HISTORY, INCOMING, read_table
+from claimflow.plans.sql_parts import amount_sql
 
 MEASURES = ("revenue_cum", "tenure_years", "est_delay_days")
 FLAG_COLUMNS = ("private_bank", "financial", "money_transfer", "admissible")
@@ -212,3 +213,7 @@ def robust_scale(spark: SparkSession, root: str) -> DataFrame:
     step = C.RobustScaler.fit(history_frame(spark, root), MEASURES)
     return step.transform(current_frame(spark, root).select("claim_ref", *MEASURES)).select(
         "claim_ref", *[F.col(c).cast("double") for c in MEASURES])
+
+
+# Reference SQL (DuckDB, tables as views): every history row's money text read strictly.
+PARSE_AMOUNTS_SQL = f"SELECT claim_ref, amount_requested, {amount_sql('amount_requested')} AS amount FROM claims_history"

@@ -11,6 +11,7 @@ from claimflow.operators import profile as P
 from claimflow.operators import selection as S
 from claimflow.operators.clean import trim_quantiles
 from claimflow.plans.inputs import current_frame, history_frame
+from claimflow.plans.sql_parts import amount_sql, clean_sql, latest_sql, strip_sql
 from claimflow.sources.tables import CURRENT, read_table
 
 # Measures of the summaries, with the amount read strictly.
@@ -89,3 +90,25 @@ def importance_summary(spark: SparkSession, root: str) -> DataFrame:
     imp = S.stand_in_importances(df, SCREEN_FEATURES, "label").filter(F.col("method") == "corr").select(
         "feature", (100.0 * F.col("importance")).alias("importance"))
     return S.importance_summary(imp).orderBy("rank")
+
+
+# Reference SQL (DuckDB, tables as views): the 15 subcategories with the highest mean amount.
+TOP_GROUP_MEANS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY mean_amount DESC, subcategory) AS INTEGER) AS rank, subcategory, claims,
+       mean_amount
+FROM (SELECT {clean_sql('subcategory')} AS subcategory, CAST(count(*) AS BIGINT) AS claims,
+             avg(coalesce({amount_sql('amount_requested')}, 0)) AS mean_amount
+      FROM {latest_sql('claims_current')} WHERE subcategory IS NOT NULL GROUP BY 1 HAVING count(*) >= 10)
+QUALIFY rank <= 15
+"""
+
+# Reference SQL (DuckDB, tables as views): ten commonest channels and branches.
+TOP_VALUES_SQL = f"""
+WITH c AS {latest_sql('claims_current')},
+l AS (SELECT 'channel' AS column_name, coalesce({strip_sql('channel')}, 'unknown') AS value FROM c
+      UNION ALL SELECT 'branch_code', coalesce({strip_sql('branch_code')}, 'unknown') FROM c),
+g AS (SELECT column_name, value, CAST(count(*) AS BIGINT) AS claims FROM l GROUP BY 1, 2)
+SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY claims DESC, value) AS INTEGER) AS rank,
+       value, claims, claims / sum(claims) OVER (PARTITION BY column_name) AS share
+FROM g QUALIFY rank <= 10
+"""

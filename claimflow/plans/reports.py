@@ -17,6 +17,7 @@ from claimflow.operators import finance as G
 from claimflow.operators.metrics import ratio
 from claimflow.plans.inputs import all_model_scores, scored_claims
 from claimflow.plans.routing import HIGH, LOW, quota_claims
+from claimflow.plans.sql_parts import LATEST_SCORES, latest_sql
 
 
 def predicted(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +52,8 @@ def gain_correct(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """Decisions priced without and with the approval quota."""
-    df = quota_claims(spark, root, labelled=True)
+    # the quota runs over every scored claim; unlabelled claims are left out afterwards
+    df = quota_claims(spark, root).filter(F.col("label").isNotNull())
     return G.compare_scenarios(df, {"without": "decision", "with": "final_decision"})
 
 
@@ -214,3 +216,16 @@ def error_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def error_confidence(spark: SparkSession, root: str) -> DataFrame:
     """Confident and other errors of the 0.5-cut predictions."""
     return E.error_confidence(predicted(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views): flat-cost savings of 0.5-cut predictions.
+GAIN_FLAT_SQL = f"""
+WITH p AS (SELECT c.justified AS label, CASE WHEN s.score >= 0.5 THEN 1 ELSE 0 END AS prediction
+           FROM {latest_sql('claims_current')} c JOIN {LATEST_SCORES} s USING (claim_ref)
+           WHERE c.justified IS NOT NULL AND s.score IS NOT NULL AND NOT isnan(s.score) AND isfinite(s.score))
+SELECT count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp, count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp, count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+       CAST(169 * (count(*) FILTER (WHERE prediction = label)) - 169 * count(*) FILTER (WHERE prediction = 1 AND label = 0)
+            - 338 * count(*) FILTER (WHERE prediction = 0 AND label = 1) AS BIGINT) AS net
+FROM p
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.text import clean_text
 from claimflow.operators import decisions as D
 from claimflow.plans.inputs import scored_claims
+from claimflow.plans.sql_parts import QUOTA, ZONED, clean_sql, latest_sql
 
 LOW, HIGH = 0.3, 0.7
 UNIT = 169
@@ -74,7 +75,8 @@ def claims_per_client(spark: SparkSession, root: str) -> DataFrame:
 
 def family_decision_gain(spark: SparkSession, root: str) -> DataFrame:
     """Per family: final decisions under the one-approval rule, blocked approvals and uncapped net gain."""
-    df = quota_claims(spark, root, labelled=True).withColumn("family", clean_text("family"))
+    # the quota runs over every scored claim; unlabelled claims are left out afterwards
+    df = quota_claims(spark, root).filter(F.col("label").isNotNull()).withColumn("family", clean_text("family"))
     d, y, a = F.col("final_decision"), F.col("label"), F.col("amount")
     agg = df.groupBy("family").agg(
         F.count(F.lit(1)).alias("claims"), F.count_if(d == D.REJECT).alias("rejected"),
@@ -100,3 +102,76 @@ def decision_profile(spark: SparkSession, root: str) -> DataFrame:
     return agg.join(med, "final_decision", "left").select(
         F.col("final_decision").cast("int"), "claims", "mean_amount", "median_amount", "mean_tenure",
         "mean_revenue").orderBy("final_decision")
+
+
+# Reference SQL (DuckDB, tables as views): what the routing jobs return.
+
+THREE_ZONE_SQL = f"""
+SELECT claim_ref, score, decision,
+       CASE decision WHEN 0 THEN 'reject' WHEN 1 THEN 'approve' ELSE 'review' END AS decision_label
+FROM {ZONED}
+"""
+
+APPROVAL_QUOTA_SQL = f"SELECT claim_ref, client_code, decision, final_decision, blocked FROM {QUOTA}"
+
+FIRST_CLAIM_OF_YEAR_SQL = f"""
+SELECT claim_ref, decision,
+       CASE WHEN decision = 1 AND client_code IS NOT NULL AND day IS NOT NULL AND rn > 1 THEN -1
+            ELSE decision END AS final_decision
+FROM (SELECT *, CASE WHEN client_code IS NOT NULL AND day IS NOT NULL THEN
+        row_number() OVER (PARTITION BY client_code, year(day), (client_code IS NOT NULL AND day IS NOT NULL)
+                           ORDER BY day, claim_ref) END AS rn
+      FROM {ZONED})
+"""
+
+FIRST_CLAIM_ONLY_SQL = f"""
+SELECT claim_ref, prediction,
+       CASE WHEN client_code IS NULL OR rn = 1 THEN prediction ELSE 0 END AS final_prediction
+FROM (SELECT *, CASE WHEN score IS NOT NULL AND NOT isnan(score) AND score >= 0.5 THEN 1 ELSE 0 END AS prediction,
+             row_number() OVER (PARTITION BY client_code ORDER BY day NULLS LAST, claim_ref) AS rn
+      FROM {ZONED})
+"""
+
+DECISION_SUMMARY_SQL = f"""
+WITH q AS {QUOTA},
+codes AS (SELECT * FROM (VALUES (-1, 'review'), (0, 'reject'), (1, 'approve')) v(decision, decision_label)),
+n AS (SELECT count(*) AS total, count(*) FILTER (WHERE final_decision <> -1) AS automated FROM q)
+SELECT c.decision, c.decision_label, CAST(count(q.claim_ref) AS BIGINT) AS claims,
+       CASE WHEN any_value(n.total) = 0 THEN 0.0 ELSE count(q.claim_ref) / any_value(n.total) END AS share,
+       CASE WHEN any_value(n.total) = 0 THEN 0.0 ELSE any_value(n.automated) / any_value(n.total) END AS automation_rate
+FROM codes c CROSS JOIN n LEFT JOIN q ON q.final_decision = c.decision
+GROUP BY c.decision, c.decision_label
+"""
+
+RULE_IMPACT_SQL = f"""
+SELECT count(*) FILTER (WHERE decision = 0) AS rejected_before, count(*) FILTER (WHERE decision = -1) AS reviewed_before,
+       count(*) FILTER (WHERE decision = 1) AS approved_before,
+       count(*) FILTER (WHERE final_decision = 0) AS rejected_after,
+       count(*) FILTER (WHERE final_decision = -1) AS reviewed_after,
+       count(*) FILTER (WHERE final_decision = 1) AS approved_after, count(*) FILTER (WHERE blocked) AS blocked,
+       CASE WHEN count(*) FILTER (WHERE decision = 1) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE blocked) / count(*) FILTER (WHERE decision = 1) END AS blocked_share
+FROM {QUOTA}
+"""
+
+CLAIMS_PER_CLIENT_SQL = f"""
+WITH per AS (SELECT client_code, count(*) AS n FROM {latest_sql('claims_current')}
+             WHERE client_code IS NOT NULL GROUP BY client_code),
+tot AS (SELECT count(*) AS total_clients, sum(n) AS claims FROM per)
+SELECT CAST(n AS BIGINT) AS n, CAST(count(*) AS BIGINT) AS clients, CAST(any_value(total_clients) AS BIGINT) AS total_clients,
+       CAST(any_value(total_clients) AS BIGINT) AS first_claims,
+       CAST(any_value(claims) - any_value(total_clients) AS BIGINT) AS repeat_claims
+FROM per CROSS JOIN tot GROUP BY n
+"""
+
+FAMILY_DECISION_GAIN_SQL = f"""
+SELECT {clean_sql('family')} AS family, count(*) AS claims,
+       count(*) FILTER (WHERE final_decision = 0) AS rejected, count(*) FILTER (WHERE final_decision = -1) AS reviewed,
+       count(*) FILTER (WHERE final_decision = 1) AS approved, count(*) FILTER (WHERE blocked) AS blocked,
+       CAST(round(169 * (count(*) FILTER (WHERE final_decision = 0) + count(*) FILTER (WHERE final_decision = 1))
+             - coalesce(sum(CAST(amount AS DECIMAL(20, 2))) FILTER (WHERE final_decision = 1 AND label = 0), 0)
+             - 2 * coalesce(sum(CAST(amount AS DECIMAL(20, 2))) FILTER (WHERE final_decision = 0 AND label = 1), 0), 2)
+            AS DOUBLE) AS net_gain
+FROM {QUOTA} WHERE label IS NOT NULL
+GROUP BY 1
+"""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 
-from claimflow.session import local_session
+sys.path.insert(0, os.path.dirname(__file__))
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from claimflow.session import local_session
     s = local_session(cores=4, shuffle_partitions=4)
     if not s.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="claimflow-test-")
@@ -28,8 +30,3 @@ def data_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-@pytest.fixture(scope="session")
-def small(data_root):
-    return os.path.join(data_root, "sf0.001")
