@@ -259,3 +259,19 @@ w AS (SELECT CASE WHEN count(*) FILTER (WHERE label = 1) = 0 THEN NULL
                   ELSE count(*) FILTER (WHERE label = 0) / count(*) FILTER (WHERE label = 1) END AS w FROM h)
 SELECT claim_ref, label, CASE WHEN label = 1 THEN w ELSE 1.0 END AS weight FROM h CROSS JOIN w
 """
+
+
+def shap_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute Shapley value of each feature of boosted trees, over all labelled history claims."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import Window
+
+    from claimflow.operators.shap import mean_abs_shap, read_trees
+    train = materialize(labelled_history(spark, root), spark, "shap_train")
+    model = L.classifier_pipeline(L.boosted(SEED, maxIter=20, maxDepth=4)).fit(L.with_label(train))
+    trees = read_trees(spark, model.stages[-1], work_path(spark, "shap", "model", fresh=True))
+    features = PipelineModel(model.stages[:-1]).transform(train)
+    out = mean_abs_shap(features, trees, L.feature_names())
+    # one row per feature: a small table
+    rank = F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature")))
+    return out.select("feature", "mean_abs_shap", rank.cast("int").alias("rank"), "rows", "additivity_error")
