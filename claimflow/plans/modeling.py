@@ -117,14 +117,18 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
 def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None = None) -> DataFrame:
     """Seeded random search of boosted-tree settings by mean cross-validated F1; the best is refit and saved.
 
-    Folds are the stratified folds (``foldCol``); trials are evaluated by
-    ``CrossValidator`` with several fits in flight.  The trial table and the
-    refit model are written below ``out``.
+    The label-free feature stages (category indexes, median fills) are fitted
+    once on the training year and the assembled vectors written; the search
+    then cross-validates only the trees, over the stratified folds
+    (``foldCol``), with several fits in flight.  The trial table and the
+    refit pipeline are written below ``out``.
     """
+    from pyspark.ml import Pipeline, PipelineModel
     out = out or work_path(spark, "tuning", fresh=True)
     data = L.with_label(history_with_folds(spark, root))
+    prep = Pipeline(stages=L.feature_stages()).fit(data)
+    vectors = materialize(prep.transform(data).select("features", "label_d", "fold"), spark, "tune_vectors")
     est = L.boosted(SEED)
-    pipeline = L.classifier_pipeline(est)
     settings = L.random_settings(BOOSTED_SPACE, trials, SEED)
     grid = []
     for s in settings:
@@ -134,16 +138,16 @@ def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None =
         grid.extend(pm.build())
     evaluator = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction",
                                                   metricName="fMeasureByLabel", metricLabel=1.0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                        numFolds=FOLDS, parallelism=4, seed=SEED)
-    model = cv.fit(data)
+    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+                        numFolds=FOLDS, parallelism=8, seed=SEED)
+    model = cv.fit(vectors)
     metrics = list(model.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = [(i, {k: str(v) for k, v in settings[i].items()}, float(metrics[i]), i == best)
             for i in range(len(settings))]
     history = spark.createDataFrame(rows, "trial int, params map<string,string>, mean_f1 double, best boolean")
     history.write.mode("overwrite").parquet(f"{out}/trials")
-    model.bestModel.write().overwrite().save(f"{out}/best_model")
+    PipelineModel(stages=[*prep.stages, model.bestModel]).write().overwrite().save(f"{out}/best_model")
     return spark.read.parquet(f"{out}/trials").orderBy("trial")
 
 
