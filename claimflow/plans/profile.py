@@ -112,3 +112,60 @@ SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY cl
        value, claims, claims / sum(claims) OVER (PARTITION BY column_name) AS share
 FROM g QUALIFY rank <= 10
 """
+
+# Reference SQL (DuckDB, tables as views): twenty equal-width bins of positive amounts per label.
+HISTOGRAM_SQL = f"""
+WITH p AS (SELECT coalesce(CAST(justified AS VARCHAR), 'none') AS label, amount
+           FROM (SELECT justified, {amount_sql('amount_requested')} AS amount FROM {latest_sql('claims_current')})
+           WHERE amount IS NOT NULL AND amount > 0 AND isfinite(amount)),
+e AS (SELECT min(amount) AS lo, max(amount) AS hi, (max(amount) - min(amount)) / 20 AS w FROM p),
+b AS (SELECT label, CASE WHEN e.w = 0 THEN 1 ELSE least(floor((amount - e.lo) / e.w) + 1, 20) END AS bin FROM p, e),
+bins AS (SELECT range + 1 AS bin FROM range(20))
+SELECT l.label, CAST(bins.bin AS INTEGER) AS bin, e.lo + (bins.bin - 1) * e.w AS lower, e.lo + bins.bin * e.w AS upper,
+       CAST(count(b.label) AS BIGINT) AS count
+FROM (SELECT DISTINCT label FROM p) l CROSS JOIN bins CROSS JOIN e
+LEFT JOIN b ON b.label = l.label AND b.bin = bins.bin
+GROUP BY l.label, bins.bin, e.lo, e.w
+"""
+
+# Reference SQL (DuckDB, tables as views): measure summaries overall and by label.
+NUMERIC_PROFILE_SQL = f"""
+WITH c AS (SELECT CAST(justified AS VARCHAR) AS lab, {amount_sql('amount_requested')} AS amount,
+                  CAST(revenue_cum AS DOUBLE) AS revenue_cum, CAST(tenure_years AS DOUBLE) AS tenure_years,
+                  CAST(est_delay_days AS DOUBLE) AS est_delay_days FROM {latest_sql('claims_current')}),
+l AS (UNPIVOT c ON amount, revenue_cum, tenure_years, est_delay_days INTO NAME feature VALUE value),
+g AS (SELECT 'all' AS grp, feature, value FROM l UNION ALL SELECT lab, feature, value FROM l WHERE lab IS NOT NULL),
+s AS (SELECT feature, grp, count(*) AS n, min(value) AS mn, quantile_cont(value, 0.25) AS q1,
+             quantile_cont(value, 0.5) AS med, quantile_cont(value, 0.75) AS q3, avg(value) AS mean, max(value) AS mx
+      FROM g WHERE isfinite(value) GROUP BY 1, 2),
+grid AS (SELECT * FROM (VALUES ('amount'), ('revenue_cum'), ('tenure_years'), ('est_delay_days')) f(feature)
+         CROSS JOIN (VALUES ('all'), ('0'), ('1')) k(grp))
+SELECT grid.feature, grid.grp AS label, CAST(coalesce(s.n, 0) AS BIGINT) AS n, s.mn AS min, s.q1, s.med AS median,
+       s.q3, s.mean, s.mx AS max
+FROM grid LEFT JOIN s USING (feature, grp)
+"""
+
+# Reference SQL (DuckDB, tables as views): population variance of the candidate features.
+DROP_LOW_VARIANCE_SQL = f"""
+WITH h AS (SELECT coalesce({amount_sql('amount_requested')}, 0) AS amount, revenue_cum, tenure_years,
+                  CAST(est_delay_days AS DOUBLE) AS est_delay_days, amount_paid FROM {latest_sql('claims_history')}),
+v AS (SELECT var_pop(amount) AS amount, var_pop(revenue_cum) AS revenue_cum, var_pop(tenure_years) AS tenure_years,
+             var_pop(est_delay_days) AS est_delay_days, var_pop(amount_paid) AS amount_paid FROM h)
+SELECT column_name, variance, coalesce(variance > 0.01, false) AS kept
+FROM (UNPIVOT v ON amount, revenue_cum, tenure_years, est_delay_days, amount_paid
+      INTO NAME column_name VALUE variance)
+"""
+
+# Reference SQL (DuckDB, tables as views): largest correlation of each feature with an earlier one.
+DROP_CORRELATED_SQL = f"""
+WITH h AS (SELECT coalesce({amount_sql('amount_requested')}, 0) AS a, revenue_cum AS r, tenure_years AS t,
+                  CAST(est_delay_days AS DOUBLE) AS d, amount_paid AS p FROM {latest_sql('claims_history')}),
+c AS (SELECT corr(a, r) AS ar, corr(a, t) AS at_, corr(r, t) AS rt, corr(a, d) AS ad, corr(r, d) AS rd,
+             corr(t, d) AS td, corr(a, p) AS ap, corr(r, p) AS rp, corr(t, p) AS tp, corr(d, p) AS dp FROM h),
+m AS (SELECT 'amount' AS column_name, CAST(NULL AS DOUBLE) AS max_abs_corr FROM c
+      UNION ALL SELECT 'revenue_cum', abs(ar) FROM c
+      UNION ALL SELECT 'tenure_years', greatest(abs(at_), abs(rt)) FROM c
+      UNION ALL SELECT 'est_delay_days', greatest(abs(ad), abs(rd), abs(td)) FROM c
+      UNION ALL SELECT 'amount_paid', greatest(abs(ap), abs(rp), abs(tp), abs(dp)) FROM c)
+SELECT column_name, max_abs_corr, coalesce(max_abs_corr > 0.95, false) AS dropped FROM m
+"""

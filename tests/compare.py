@@ -25,7 +25,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e9 else float(f"{v:.{digits + 3}g}")
+        # compare to ``digits + 4`` significant digits, and treat values this close to 0 as 0
+        return 0.0 if abs(v) < 10.0 ** -(digits + 3) else float(f"{v:.{digits + 4}g}")
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if hasattr(v, "as_tuple"):  # decimals
