@@ -65,7 +65,7 @@ class MedianDeviation(FittedStep):
 
 
 class BaselineRatios(FittedStep):
-    """amount / (family median + 1) (median 1 when unseen), revenue / (global median + 1)
+    """amount / (family median + 1) (median 1 when unseen or missing), revenue / (global median + 1)
     and tenure / (global mean + 1), all fitted on another table."""
 
     kind = "baseline_ratios"
@@ -82,7 +82,8 @@ class BaselineRatios(FittedStep):
     def transform(self, df: DataFrame) -> DataFrame:
         p = self.params
         fam = self.tables["family_medians"].withColumnRenamed("median", "_fmed")
-        out = df.join(fam, F.col(p["family"]).cast("string").eqNullSafe(fam["_g"]), "left").drop("_g")
+        # a missing family has no fitted median: it is treated like an unseen one
+        out = df.join(fam, F.col(p["family"]).cast("string") == fam["_g"], "left").drop("_g")
         out = out.crossJoin(F.broadcast(self.tables["globals"]))
         return (out.withColumn("amount_ratio", F.try_divide(F.col(p["amount"]), F.coalesce("_fmed", F.lit(1.0)) + 1))
                 .withColumn("revenue_ratio", F.try_divide(F.col(p["revenue"]), F.col("revenue_median") + 1))

@@ -18,7 +18,7 @@ from claimflow.operators import encoders as X
 from claimflow.operators import features as FT
 from claimflow.plans.inputs import current_frame, history_frame
 from claimflow.sources.tables import CURRENT, HISTORY, INCOMING, read_table
-from claimflow.plans.sql_parts import amount_sql
+from claimflow.plans.sql_parts import amount_or_zero_sql, amount_sql, clean_sql, latest_sql, safe_sql, yes_sql
 
 MEASURES = ("revenue_cum", "tenure_years", "est_delay_days")
 FLAG_COLUMNS = ("private_bank", "financial", "money_transfer", "admissible")
@@ -217,3 +217,147 @@ def robust_scale(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views): every history row's money text read strictly.
 PARSE_AMOUNTS_SQL = f"SELECT claim_ref, amount_requested, {amount_sql('amount_requested')} AS amount FROM claims_history"
+
+# Reference SQL (DuckDB, tables as views): every current row's money text read leniently.
+PARSE_AMOUNTS_OR_ZERO_SQL = (f"SELECT claim_ref, amount_requested, {amount_or_zero_sql('amount_requested')} AS amount "
+                             f"FROM claims_current")
+
+# Reference SQL (DuckDB, tables as views): measures made safe on every current row.
+COERCE_NONNEGATIVE_SQL = (f"SELECT claim_ref, {safe_sql('revenue_cum')} AS revenue_cum, "
+                          f"{safe_sql('tenure_years')} AS tenure_years, {safe_sql('est_delay_days')} AS est_delay_days, "
+                          f"{safe_sql('amount_paid')} AS amount_paid FROM claims_current")
+
+# Reference SQL (DuckDB, tables as views): yes/no flags of every current row.
+NORMALIZE_BINARY_SQL = (f"SELECT claim_ref, {yes_sql('private_bank')} AS private_bank, {yes_sql('financial')} AS financial, "
+                        f"{yes_sql('money_transfer')} AS money_transfer, {yes_sql('admissible')} AS admissible "
+                        f"FROM claims_current")
+
+
+def _finite_sql(x: str) -> str:
+    return f"(CASE WHEN isfinite(CAST({x} AS DOUBLE)) THEN CAST({x} AS DOUBLE) END)"
+
+
+# Reference SQL (DuckDB, tables as views): test-year measures filled with training medians.
+IMPUTE_MEDIAN_SQL = f"""
+WITH m AS (SELECT {', '.join(f"coalesce(quantile_cont({_finite_sql(c)}, 0.5), 0.0) AS m_{c}" for c in MEASURES)}
+           FROM {latest_sql('claims_history')})
+SELECT claim_ref, {', '.join(f"coalesce({_finite_sql(c)}, m_{c}) AS {c}" for c in MEASURES)}
+FROM {latest_sql('claims_current')} CROSS JOIN m
+"""
+
+# Reference SQL (DuckDB, tables as views): test-year revenue and tenure clipped to training IQR bounds.
+CLIP_IQR_SQL = f"""
+WITH q AS (SELECT {', '.join(f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}"
+                             for c in ("revenue_cum", "tenure_years"))} FROM {latest_sql('claims_history')})
+SELECT claim_ref, {', '.join(
+    f"CASE WHEN {c} IS NOT NULL THEN least(greatest({c}, q1_{c} - 3 * (q3_{c} - q1_{c})), "
+    f"q3_{c} + 3 * (q3_{c} - q1_{c})) END AS {c}"
+    for c in ("revenue_cum", "tenure_years"))}
+FROM {latest_sql('claims_current')} CROSS JOIN q
+"""
+
+# Reference SQL (DuckDB, tables as views): amounts capped between 0 and the 99th percentile.
+CAP_AMOUNTS_SQL = f"""
+WITH a AS (SELECT claim_ref, coalesce({amount_sql('amount_requested')}, 0.0) AS amount FROM {latest_sql('claims_current')}),
+c AS (SELECT quantile_cont(amount, 0.99) AS cap FROM a)
+SELECT claim_ref, amount, least(greatest(amount, 0.0), cap) AS capped FROM a CROSS JOIN c
+"""
+
+# Reference SQL (DuckDB, tables as views): positive claims at or below each measure's 95th percentile.
+TRIM_QUANTILES_SQL = f"""
+WITH a AS (SELECT claim_ref, coalesce({amount_sql('amount_requested')}, 0.0) AS amount, revenue_cum, tenure_years
+           FROM {latest_sql('claims_current')}),
+p AS (SELECT * FROM a WHERE amount > 0 AND revenue_cum > 0 AND tenure_years > 0),
+l AS (SELECT quantile_cont(amount, 0.95) AS la, quantile_cont(revenue_cum, 0.95) AS lr,
+             quantile_cont(tenure_years, 0.95) AS lt FROM p)
+SELECT claim_ref, amount, revenue_cum, tenure_years FROM p CROSS JOIN l
+WHERE amount <= la AND revenue_cum <= lr AND tenure_years <= lt
+"""
+
+# Reference SQL (DuckDB, tables as views): the intake feed forced to the fitted feature list.
+ALIGN_FEATURES_SQL = f"""
+SELECT coalesce({amount_sql('amount')}, 0.0) AS amount, coalesce(CAST(est_delay_days AS DOUBLE), 0.0) AS est_delay_days,
+       coalesce(tenure_years, 0.0) AS tenure_years, 0.0 AS revenue_cum, 0.0 AS family_freq
+FROM claims_incoming
+"""
+
+_H = latest_sql("claims_history")
+_C = latest_sql("claims_current")
+
+# Reference SQL (DuckDB, tables as views): training counts of each category value.
+FREQUENCY_ENCODE_SQL = f"""
+SELECT c.claim_ref, {', '.join(f"CAST(coalesce(f_{x}.n, 0) AS BIGINT) AS {x}_freq" for x in FREQ_COLUMNS)}
+FROM {_C} c
+{' '.join(f"LEFT JOIN (SELECT {x} AS v, count(*) AS n FROM {_H} GROUP BY 1) f_{x} ON c.{x} IS NOT DISTINCT FROM f_{x}.v"
+          for x in FREQ_COLUMNS)}
+"""
+
+# Reference SQL (DuckDB, tables as views): training label rates with a 30-claim minimum.
+RATE_ENCODE_SQL = f"""
+WITH l AS (SELECT * FROM {_H} WHERE justified IS NOT NULL), g AS (SELECT avg(justified) AS g FROM l)
+SELECT c.claim_ref, {', '.join(f"coalesce(r_{x}.rate, g.g) AS {x}_rate" for x in RATE_COLUMNS)},
+       CAST(coalesce(fc.n, 0) AS BIGINT) AS family_count
+FROM {_C} c CROSS JOIN g
+{' '.join(f"LEFT JOIN (SELECT {x} AS v, avg(justified) AS rate FROM l GROUP BY 1 HAVING count(*) >= 30) r_{x} "
+          f"ON c.{x} IS NOT DISTINCT FROM r_{x}.v" for x in RATE_COLUMNS)}
+LEFT JOIN (SELECT family AS v, count(*) AS n FROM {_H} GROUP BY 1) fc ON c.family IS NOT DISTINCT FROM fc.v
+"""
+
+# Reference SQL (DuckDB, tables as views): smoothed target codes (weight 10).
+TARGET_ENCODE_SQL = f"""
+WITH l AS (SELECT * FROM {_H} WHERE justified IS NOT NULL), g AS (SELECT avg(justified) AS g FROM l)
+SELECT c.claim_ref, {', '.join(f"coalesce(t_{x}.te, g.g) AS {x}_te" for x in ("family", "category", "subcategory"))}
+FROM {_C} c CROSS JOIN g
+{' '.join(f"LEFT JOIN (SELECT {x} AS v, (count(*) * avg(justified) + 10 * any_value(g.g)) / (count(*) + 10) AS te "
+          f"FROM l CROSS JOIN g WHERE {x} IS NOT NULL GROUP BY 1) t_{x} ON c.{x} = t_{x}.v"
+          for x in ("family", "category", "subcategory"))}
+"""
+
+# Reference SQL (DuckDB, tables as views): codes by first appearance in the training year.
+ORDINAL_ENCODE_SQL = f"""
+SELECT c.claim_ref, {', '.join(f"CAST(coalesce(o_{x}.code, -1) AS INTEGER) AS {x}_code" for x in ("family", "category", "segment"))}
+FROM {_C} c
+{' '.join(f"LEFT JOIN (SELECT v, row_number() OVER (ORDER BY first_ref, v) - 1 AS code FROM "
+          f"(SELECT {x} AS v, min(claim_ref) AS first_ref FROM {_H} WHERE {x} IS NOT NULL GROUP BY 1)) o_{x} "
+          f"ON c.{x} = o_{x}.v" for x in ("family", "category", "segment"))}
+"""
+
+_AMT = f"coalesce({amount_sql('amount_requested')}, 0.0)"
+
+# Reference SQL (DuckDB, tables as views): deviation of each amount from its family's training median.
+MEDIAN_DEVIATION_SQL = f"""
+WITH m AS (SELECT family AS v, quantile_cont({_AMT}, 0.5) AS med FROM {_H} GROUP BY 1)
+SELECT c.claim_ref, CASE WHEN m.med IS NULL THEN 0.0 ELSE ({_AMT} - m.med) / (m.med + 1) END AS deviation
+FROM {_C} c LEFT JOIN m ON c.family IS NOT DISTINCT FROM m.v
+"""
+
+# Reference SQL (DuckDB, tables as views): amounts, revenues and tenures over training baselines.
+BASELINE_RATIOS_SQL = f"""
+WITH m AS (SELECT family AS v, quantile_cont({_AMT}, 0.5) AS med FROM {_H} WHERE family IS NOT NULL GROUP BY 1),
+g AS (SELECT quantile_cont(revenue_cum, 0.5) AS rmed, avg(tenure_years) AS tmean FROM {_H})
+SELECT c.claim_ref, {_AMT} / (coalesce(m.med, 1.0) + 1) AS amount_ratio, c.revenue_cum / (g.rmed + 1) AS revenue_ratio,
+       c.tenure_years / (g.tmean + 1) AS tenure_ratio
+FROM {_C} c CROSS JOIN g LEFT JOIN m ON c.family = m.v
+"""
+
+# Reference SQL (DuckDB, tables as views): mean, median and deviation overall, by family and by segment.
+GROUP_BASELINES_SQL = f"""
+WITH h AS (SELECT {amount_sql('amount_requested')} AS a, revenue_cum AS r, tenure_years AS t,
+                  {clean_sql('family')} AS family, {clean_sql('segment')} AS segment FROM {_H}),
+s AS (SELECT 'all' AS level, NULL AS grp, * EXCLUDE (family, segment) FROM h
+      UNION ALL SELECT 'family', family, * EXCLUDE (family, segment) FROM h
+      UNION ALL SELECT 'segment', segment, * EXCLUDE (family, segment) FROM h)
+SELECT level, grp, avg(a) AS amount_mean, quantile_cont(a, 0.5) AS amount_median, stddev_samp(a) AS amount_std,
+       avg(r) AS revenue_mean, quantile_cont(r, 0.5) AS revenue_median, stddev_samp(r) AS revenue_std,
+       avg(t) AS tenure_mean, quantile_cont(t, 0.5) AS tenure_median, stddev_samp(t) AS tenure_std
+FROM s GROUP BY level, grp
+"""
+
+# Reference SQL (DuckDB, tables as views): measures scaled by training median and IQR.
+ROBUST_SCALE_SQL = f"""
+WITH q AS (SELECT {', '.join(f"quantile_cont({x}, 0.25) AS q1_{x}, quantile_cont({x}, 0.5) AS m_{x}, "
+                             f"quantile_cont({x}, 0.75) AS q3_{x}" for x in MEASURES)} FROM {_H})
+SELECT claim_ref, {', '.join(f"(CAST({x} AS DOUBLE) - m_{x}) / CASE WHEN q3_{x} = q1_{x} THEN 1 ELSE q3_{x} - q1_{x} END AS {x}"
+                             for x in MEASURES)}
+FROM {_C} CROSS JOIN q
+"""

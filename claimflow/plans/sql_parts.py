@@ -64,3 +64,29 @@ QUOTA = (f"(SELECT *, CASE WHEN rn > 1 THEN -1 ELSE decision END AS final_decisi
          f"row_number() OVER (PARTITION BY client_code, year(day), "
          f"(decision = 1 AND client_code IS NOT NULL AND day IS NOT NULL) ORDER BY day, claim_ref) END AS rn "
          f"FROM {ZONED}))")
+
+
+def amount_or_zero_sql(x: str) -> str:
+    """The lenient money-text rule as a DuckDB expression (0 when missing or unreadable).
+
+    Letters and signs go, white space stays (only plain spaces are removed),
+    so a no-break space between digits leaves the text unreadable.
+    """
+    keep_class = WS[1:-1]
+    t0 = f"replace(regexp_replace({strip_sql(f'lower({x})')}, '[^0-9.,+\\-{keep_class}]', '', 'g'), ' ', '')"
+    t1 = (f"CASE WHEN regexp_matches({t0}, ',[0-9]{{2}}$') THEN replace(replace({t0}, '.', ''), ',', '.') "
+          f"ELSE replace({t0}, ',', '') END")
+    t2 = strip_sql(f"({t1})")
+    return (f"coalesce(CASE WHEN regexp_matches({t2}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') "
+            f"THEN TRY_CAST({t2} AS DOUBLE) END, 0.0)")
+
+
+def safe_sql(x: str) -> str:
+    """A measure as a double with NULL, NaN, infinite and negative values as 0."""
+    v = f"CAST({x} AS DOUBLE)"
+    return f"(CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) OR {v} < 0 THEN 0.0 ELSE {v} END)"
+
+
+def yes_sql(x: str, words=("oui", "o", "yes", "y", "true", "1")) -> str:
+    listed = ", ".join(f"'{w}'" for w in words)
+    return f"(CASE WHEN {clean_sql(x)} IN ({listed}) THEN 1 ELSE 0 END)"
