@@ -18,7 +18,8 @@ from claimflow.operators import encoders as X
 from claimflow.operators import features as FT
 from claimflow.plans.inputs import current_frame, history_frame
 from claimflow.sources.tables import CURRENT, HISTORY, INCOMING, read_table
-from claimflow.plans.sql_parts import amount_or_zero_sql, amount_sql, clean_sql, latest_sql, safe_sql, yes_sql
+from claimflow.plans.sql_parts import (amount_or_zero_sql, amount_sql, clean_sql, day_sql, latest_sql, safe_sql,
+                                       yes_sql)
 
 MEASURES = ("revenue_cum", "tenure_years", "est_delay_days")
 FLAG_COLUMNS = ("private_bank", "financial", "money_transfer", "admissible")
@@ -361,3 +362,52 @@ SELECT claim_ref, {', '.join(f"(CAST({x} AS DOUBLE) - m_{x}) / CASE WHEN q3_{x}
                              for x in MEASURES)}
 FROM {_C} CROSS JOIN q
 """
+
+_A0 = f"coalesce({amount_sql('amount_requested')}, 0.0)"
+
+# Reference SQL (DuckDB, tables as views): row ratios a / (b + 1) of every current row.
+RATIO_FEATURES_SQL = f"""
+SELECT claim_ref, coalesce(coalesce(revenue_cum, 0) / nullif({_A0} + 1, 0), 0.0) AS revenue_per_amount,
+       coalesce({_A0} / nullif(coalesce(est_delay_days, 0) + 1, 0), 0.0) AS amount_per_day,
+       coalesce(coalesce(amount_paid, 0) / nullif({_A0} + 1, 0), 0.0) AS paid_share
+FROM claims_current
+"""
+
+# Reference SQL (DuckDB, tables as views): log(1 + |x|) of every current row.
+LOG_FEATURES_SQL = f"""
+SELECT claim_ref, ln(1 + abs({amount_sql('amount_requested')})) AS log_amount, ln(1 + abs(est_delay_days)) AS log_delay,
+       ln(1 + abs(revenue_cum)) AS log_revenue, ln(1 + abs(tenure_years)) AS log_tenure
+FROM claims_current
+"""
+
+# Reference SQL (DuckDB, tables as views): products of measures of every current row.
+INTERACTION_FEATURES_SQL = f"""
+SELECT claim_ref, {_A0} * coalesce(tenure_years, 0) AS amount_x_tenure,
+       {_A0} * coalesce(est_delay_days, 0) AS amount_x_delay,
+       coalesce(tenure_years, 0) * coalesce(est_delay_days, 0) AS tenure_x_delay,
+       coalesce(tenure_years, 0) * coalesce(revenue_cum, 0) AS tenure_x_revenue,
+       coalesce(revenue_cum, 0) * CASE {clean_sql('segment')} WHEN 'mass market' THEN 1 WHEN 'individuals' THEN 2
+                                       WHEN 'premium' THEN 3 WHEN 'top tier' THEN 4 ELSE 1 END AS revenue_x_rank
+FROM claims_current
+"""
+
+# Reference SQL (DuckDB, tables as views): calendar parts of the qualification date of every current row.
+CALENDAR_FEATURES_SQL = f"""
+SELECT claim_ref, CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(isodow(d) - 1 AS INTEGER) AS weekday, CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS weekend,
+       CASE WHEN day(d) <= 7 THEN 1 ELSE 0 END AS month_start, CASE WHEN day(d) >= 24 THEN 1 ELSE 0 END AS month_end
+FROM (SELECT claim_ref, {day_sql('qualified_on')} AS d FROM claims_current)
+"""
+
+# Reference SQL (DuckDB, tables as views): flags from training thresholds and fixed lists.
+FLAG_FEATURES_SQL = f"""
+WITH q AS (SELECT quantile_cont(revenue_cum, 0.5) AS rmed, quantile_cont({amount_sql('amount_requested')}, 0.75) AS p75
+           FROM {_H})
+SELECT claim_ref, CASE WHEN revenue_cum > 2 * rmed THEN 1 ELSE 0 END AS high_revenue,
+       CASE WHEN {amount_sql('amount_requested')} > p75 THEN 1 ELSE 0 END AS high_amount,
+       CASE WHEN tenure_years > 5 THEN 1 ELSE 0 END AS senior,
+       {yes_sql('private_bank', ('yes', 'y', 'true', '1', 'oui'))} AS private,
+       CASE WHEN {clean_sql('channel')} IN ('email', 'mobile app') THEN 1 ELSE 0 END AS digital,
+       CASE WHEN lower(client_priority) IN ('high', 'critical') THEN 1 ELSE 0 END AS urgent
+FROM {_C} CROSS JOIN q
+"""
