@@ -17,7 +17,7 @@ from claimflow.operators import finance as G
 from claimflow.operators.metrics import ratio
 from claimflow.plans.inputs import all_model_scores, scored_claims
 from claimflow.plans.routing import HIGH, LOW, quota_claims
-from claimflow.plans.sql_parts import LATEST_SCORES, latest_sql
+from claimflow.plans.sql_parts import LATEST_SCORES, QUOTA, SCORED, clean_sql, latest_sql
 
 
 def predicted(spark: SparkSession, root: str) -> DataFrame:
@@ -229,3 +229,104 @@ SELECT count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp, count(*) FILT
             - 338 * count(*) FILTER (WHERE prediction = 0 AND label = 1) AS BIGINT) AS net
 FROM p
 """
+
+# Reference SQL (DuckDB, tables as views): savings when a wrong approval costs its amount.
+GAIN_REFUND_SQL = f"""
+SELECT count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp, count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+       coalesce(sum(amount) FILTER (WHERE prediction = 1 AND label = 0), 0.0) AS fp_amount,
+       169 * count(*) - coalesce(sum(amount) FILTER (WHERE prediction = 1 AND label = 0), 0.0)
+           - 338 * count(*) FILTER (WHERE prediction = 0 AND label = 1) AS net,
+       coalesce(avg(amount) FILTER (WHERE prediction = 1 AND label = 0), 0.0) AS mean_fp_amount,
+       coalesce(sum(amount) FILTER (WHERE prediction = 0 AND label = 1), 0.0) AS fn_amount,
+       169 * count(*) / nullif(coalesce(sum(amount) FILTER (WHERE prediction = 1 AND label = 0), 0.0), 0) AS savings_ratio
+FROM {SCORED}
+"""
+
+# Reference SQL (DuckDB, tables as views): net gain of automated decisions, capped at the automated p99.
+GAIN_AUTOMATED_SQL = f"""
+WITH a AS (SELECT * FROM {SCORED} WHERE decision <> -1), c AS (SELECT quantile_cont(amount, 0.99) AS cap FROM a)
+SELECT count(*) AS automated, count(*) FILTER (WHERE decision = 1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE decision = 0 AND label = 1) AS fn, coalesce(any_value(cap), 0.0) AS cap,
+       coalesce(sum(least(amount, cap)) FILTER (WHERE decision = 1 AND label = 0), 0.0) AS fp_loss,
+       2 * coalesce(sum(least(amount, cap)) FILTER (WHERE decision = 0 AND label = 1), 0.0) AS fn_loss,
+       169 * count(*) - coalesce(sum(least(amount, cap)) FILTER (WHERE decision = 1 AND label = 0), 0.0)
+           - 2 * coalesce(sum(least(amount, cap)) FILTER (WHERE decision = 0 AND label = 1), 0.0) AS net_gain
+FROM a CROSS JOIN c
+"""
+
+_CAPPED = f"""(SELECT s.*, least(greatest(amount, 0.0), c.cap) AS capped
+              FROM {SCORED} s CROSS JOIN (SELECT quantile_cont(amount, 0.99) AS cap FROM {SCORED}) c)"""
+
+# Reference SQL (DuckDB, tables as views): gross gain of correct automated decisions less capped losses.
+GAIN_CORRECT_SQL = f"""
+WITH k AS (SELECT count(*) FILTER (WHERE decision = 1 AND label = 1) AS tp, count(*) FILTER (WHERE decision = 0 AND label = 0) AS tn,
+                  count(*) FILTER (WHERE decision = 1 AND label = 0) AS fp, count(*) FILTER (WHERE decision = 0 AND label = 1) AS fn,
+                  coalesce(sum(capped) FILTER (WHERE decision = 1 AND label = 0), 0.0) AS fp_loss,
+                  2 * coalesce(sum(capped) FILTER (WHERE decision = 0 AND label = 1), 0.0) AS fn_loss
+           FROM {_CAPPED})
+SELECT tp, tn, fp, fn, 169.0 * (tp + tn) AS gross, fp_loss, fn_loss, 169.0 * (tp + tn) - fp_loss - fn_loss AS net,
+       coalesce(fp_loss / nullif(fp, 0), 0.0) AS cost_per_fp, coalesce(fn_loss / nullif(fn, 0), 0.0) AS cost_per_fn,
+       coalesce((169.0 * (tp + tn) - fp_loss - fn_loss) / nullif(tp + tn + fp + fn, 0), 0.0) AS gain_per_automated,
+       coalesce((169.0 * (tp + tn) - fp_loss - fn_loss) / nullif(169.0 * (tp + tn), 0), 0.0) AS roi
+FROM k
+"""
+
+# Reference SQL (DuckDB, tables as views): per family economics of automated decisions.
+GROUP_ECONOMICS_SQL = f"""
+WITH g AS (SELECT {clean_sql('family')} AS family, count(*) AS claims, count(*) FILTER (WHERE decision <> -1) AS automated,
+                  count(*) FILTER (WHERE decision = 1 AND label = 1) AS tp, count(*) FILTER (WHERE decision = 0 AND label = 0) AS tn,
+                  count(*) FILTER (WHERE decision = 1 AND label = 0) AS fp, count(*) FILTER (WHERE decision = 0 AND label = 1) AS fn,
+                  coalesce(sum(capped) FILTER (WHERE decision = 1 AND label = 0), 0.0)
+                      + 2 * coalesce(sum(capped) FILTER (WHERE decision = 0 AND label = 1), 0.0) AS losses
+           FROM {_CAPPED} GROUP BY 1)
+SELECT family, claims, automated, automated / claims AS automation, tp, tn, fp, fn,
+       coalesce((tp + tn) / nullif(automated, 0), 0.0) AS accuracy, coalesce((fp + fn) / nullif(automated, 0), 0.0) AS error_rate,
+       losses, 169.0 * (tp + tn) - losses AS gain,
+       coalesce((169.0 * (tp + tn) - losses) / nullif(169.0 * (tp + tn), 0), 0.0) AS roi
+FROM g WHERE automated > 0
+"""
+
+# Reference SQL (DuckDB, tables as views): per category success and losses of 0.5-cut predictions.
+GROUP_SUCCESS_SQL = f"""
+SELECT {clean_sql('category')} AS category, count(*) AS claims, count(*) / sum(count(*)) OVER () AS share,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS success,
+       CAST(169 * count(*) FILTER (WHERE prediction = 1 AND label = 0) + 338 * count(*) FILTER (WHERE prediction = 0 AND label = 1)
+            AS BIGINT) AS losses,
+       sum(amount) AS amount_sum, avg(amount) AS amount_mean, avg(label) AS label_rate
+FROM {SCORED} GROUP BY 1
+"""
+
+# Reference SQL (DuckDB, tables as views): volume, automation, accuracy and cost per amount band.
+AMOUNT_BAND_REPORT_SQL = f"""
+WITH b AS (SELECT *, CASE WHEN capped <= 0 THEN NULL WHEN capped <= 100 THEN '0-100' WHEN capped <= 500 THEN '100-500'
+                          WHEN capped <= 1000 THEN '500-1K' WHEN capped <= 2000 THEN '1K-2K' WHEN capped <= 5000 THEN '2K-5K'
+                          WHEN capped <= 10000 THEN '5K-10K' ELSE '10K+' END AS band FROM {_CAPPED})
+SELECT band, count(*) AS claims, count(*) FILTER (WHERE decision <> -1) AS automated,
+       coalesce(count(*) FILTER (WHERE decision = label) / nullif(count(*) FILTER (WHERE decision <> -1), 0), 0.0) AS accuracy,
+       count(*) FILTER (WHERE decision = 1 AND label = 0) AS fp, count(*) FILTER (WHERE decision = 0 AND label = 1) AS fn,
+       coalesce(sum(capped) FILTER (WHERE decision = 1 AND label = 0), 0.0)
+           + 2 * coalesce(sum(capped) FILTER (WHERE decision = 0 AND label = 1), 0.0) AS cost
+FROM b WHERE band IS NOT NULL GROUP BY band
+"""
+
+# Reference SQL (DuckDB, tables as views): decisions priced without and with the approval quota.
+COMPARE_SCENARIOS_SQL = f"""
+WITH q AS (SELECT * FROM {QUOTA} WHERE label IS NOT NULL),
+c AS (SELECT q.*, least(greatest(amount, 0.0), k.cap) AS capped FROM q CROSS JOIN (SELECT quantile_cont(amount, 0.99) AS cap FROM q) k),
+s AS (SELECT 'without' AS scenario, decision AS d, label, capped FROM c UNION ALL SELECT 'with', final_decision, label, capped FROM c),
+m AS (SELECT scenario, CAST(count(*) FILTER (WHERE d <> -1) AS DOUBLE) AS automated,
+             CAST(count(*) FILTER (WHERE d = 1 AND label = 0) AS DOUBLE) AS fp,
+             CAST(count(*) FILTER (WHERE d = 0 AND label = 1) AS DOUBLE) AS fn,
+             169.0 * count(*) FILTER (WHERE d = label) - coalesce(sum(capped) FILTER (WHERE d = 1 AND label = 0), 0.0)
+                 - 2 * coalesce(sum(capped) FILTER (WHERE d = 0 AND label = 1), 0.0) AS net_gain
+      FROM s GROUP BY scenario),
+l AS (UNPIVOT m ON automated, fp, fn, net_gain INTO NAME metric VALUE v),
+w AS (SELECT metric, max(v) FILTER (WHERE scenario = 'without') AS without, max(v) FILTER (WHERE scenario = 'with') AS "with"
+      FROM l GROUP BY metric)
+SELECT metric, without, "with", "with" - without AS diff,
+       CASE WHEN without = 0 THEN NULL ELSE ("with" - without) / abs(without) END AS rel_change,
+       CASE WHEN "with" = without THEN 'equal'
+            WHEN metric IN ('automated', 'net_gain') THEN CASE WHEN "with" > without THEN 'with' ELSE 'without' END
+            ELSE CASE WHEN "with" < without THEN 'with' ELSE 'without' END END AS better
+FROM w
+"""

@@ -90,3 +90,14 @@ def safe_sql(x: str) -> str:
 def yes_sql(x: str, words=("oui", "o", "yes", "y", "true", "1")) -> str:
     listed = ", ".join(f"'{w}'" for w in words)
     return f"(CASE WHEN {clean_sql(x)} IN ({listed}) THEN 1 ELSE 0 END)"
+
+
+# Labelled test-year claims with a finite latest boost_a score, the parsed amount (NULL as 0),
+# the 0.5-cut prediction and the 0.3 / 0.7 zone.
+SCORED = (f"(SELECT c.claim_ref, c.justified AS label, s.score, coalesce({amount_sql('c.amount_requested')}, 0.0) AS amount, "
+          f"c.family, c.category, c.subcategory, c.segment, c.channel, c.client_priority, c.qualified_on, "
+          f"c.revenue_cum, c.tenure_years, "
+          f"CASE WHEN s.score >= 0.5 THEN 1 ELSE 0 END AS prediction, "
+          f"CASE WHEN s.score <= 0.3 THEN 0 WHEN s.score >= 0.7 THEN 1 ELSE -1 END AS decision "
+          f"FROM {latest_sql('claims_current')} c JOIN {LATEST_SCORES} s USING (claim_ref) "
+          f"WHERE c.justified IS NOT NULL AND isfinite(s.score))")
