@@ -139,13 +139,14 @@ def class_report(df: DataFrame, pred: str = "prediction", label: str = "label")
 
 
 def tenth_bin(score, right_closed: bool) -> "F.Column":
-    """Bin 1-10 of a score in [0, 1] on edges k/10.
+    """Bin 1-10 of a score in [0, 1] on the edges 0.1 x k as doubles (0.1 x 3 is 0.30000000000000004).
 
     Right-closed: bin 1 is [0, 0.1] and bin k is (0.1(k-1), 0.1k].
     Left-closed: bin k is [0.1(k-1), 0.1k) and bin 10 also holds 1.
     """
     s = F.col(score) if isinstance(score, str) else score
-    above = [(s > F.lit(k / 10)) if right_closed else (s >= F.lit(k / 10)) for k in range(1, 10)]
+    edges = [0.1 * k for k in range(1, 10)]
+    above = [(s > F.lit(e)) if right_closed else (s >= F.lit(e)) for e in edges]
     total = F.lit(1)
     for a in above:
         total = total + a.cast("int")

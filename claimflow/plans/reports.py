@@ -330,3 +330,107 @@ SELECT metric, without, "with", "with" - without AS diff,
             ELSE CASE WHEN "with" < without THEN 'with' ELSE 'without' END END AS better
 FROM w
 """
+
+
+def _bin_sql(score: str, right_closed: bool) -> str:
+    op = ">" if right_closed else ">="
+    return "(1 + " + " + ".join(f"CASE WHEN {score} {op} CAST({0.1 * k!r} AS DOUBLE) THEN 1 ELSE 0 END"
+                                for k in range(1, 10)) + ")"
+
+
+_PRF = """coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall,
+       coalesce(2 * (tp / nullif(tp + fp, 0)) * (tp / nullif(tp + fn, 0))
+                / nullif(coalesce(tp / nullif(tp + fp, 0), 0.0) + coalesce(tp / nullif(tp + fn, 0), 0.0), 0), 0.0) AS f1"""
+
+# Reference SQL (DuckDB, tables as views): confusion metrics of 0.5-cut predictions, overall and by family.
+BINARY_METRICS_SQL = f"""
+WITH s AS (SELECT coalesce({clean_sql('family')}, 'unknown') AS family, prediction AS p, label AS y FROM {SCORED}),
+g AS (SELECT 'ALL' AS family, * EXCLUDE (family) FROM s UNION ALL SELECT * FROM s),
+k AS (SELECT family, count(*) AS n, count(*) FILTER (WHERE p = 1 AND y = 1) AS tp, count(*) FILTER (WHERE p = 0 AND y = 0) AS tn,
+             count(*) FILTER (WHERE p = 1 AND y = 0) AS fp, count(*) FILTER (WHERE p = 0 AND y = 1) AS fn FROM g GROUP BY family)
+SELECT family, n, tp, tn, fp, fn, tp / n AS tp_share, tn / n AS tn_share, fp / n AS fp_share, fn / n AS fn_share,
+       (tp + tn) / n AS accuracy, {_PRF}, coalesce(tn / nullif(tn + fp, 0), 0.0) AS specificity
+FROM k
+"""
+
+# Reference SQL (DuckDB, tables as views): metrics on claims outside the review zone, overall and by family.
+AUTOMATED_METRICS_SQL = f"""
+WITH s AS (SELECT coalesce({clean_sql('family')}, 'unknown') AS family, decision AS d, label AS y FROM {SCORED}),
+g AS (SELECT 'ALL' AS family, * EXCLUDE (family) FROM s UNION ALL SELECT * FROM s),
+k AS (SELECT family, count(*) AS claims, count(*) FILTER (WHERE d <> -1) AS automated,
+             count(*) FILTER (WHERE d = 1 AND y = 1) AS tp, count(*) FILTER (WHERE d = 0 AND y = 0) AS tn,
+             count(*) FILTER (WHERE d = 1 AND y = 0) AS fp, count(*) FILTER (WHERE d = 0 AND y = 1) AS fn FROM g GROUP BY family)
+SELECT family, claims, automated, automated / claims AS automation_rate, tp, tn, fp, fn,
+       coalesce((tp + tn) / nullif(automated, 0), 0.0) AS accuracy, {_PRF}
+FROM k
+"""
+
+# Reference SQL (DuckDB, tables as views): per-class precision, recall and F1 with support-weighted means.
+CLASS_REPORT_SQL = f"""
+WITH k AS (SELECT count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp, count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn,
+                  count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp, count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn
+           FROM {SCORED}),
+c AS (SELECT 1 AS class, {_PRF}, tp + fn AS support FROM k
+      UNION ALL SELECT 0, coalesce(tn / nullif(tn + fn, 0), 0.0), coalesce(tn / nullif(tn + fp, 0), 0.0),
+             coalesce(2 * (tn / nullif(tn + fn, 0)) * (tn / nullif(tn + fp, 0))
+                      / nullif(coalesce(tn / nullif(tn + fn, 0), 0.0) + coalesce(tn / nullif(tn + fp, 0), 0.0), 0), 0.0),
+             tn + fp FROM k)
+SELECT class, precision, recall, f1, CAST(support AS BIGINT) AS support FROM c
+UNION ALL
+SELECT -1, coalesce(sum(precision * support) / nullif(sum(support), 0), 0.0), coalesce(sum(recall * support) / nullif(sum(support), 0), 0.0),
+       coalesce(sum(f1 * support) / nullif(sum(support), 0), 0.0), CAST(sum(support) AS BIGINT) FROM c
+"""
+
+# Reference SQL (DuckDB, tables as views): mean score and label rate per right-closed tenth.
+CALIBRATION_CURVE_SQL = f"""
+SELECT CAST({_bin_sql('score', True)} AS INTEGER) AS bin, count(*) AS claims, avg(score) AS mean_score, avg(label) AS label_rate
+FROM {SCORED} GROUP BY 1
+"""
+
+# Reference SQL (DuckDB, tables as views): Brier score and calibration error over left-closed tenths.
+CALIBRATION_ERROR_SQL = f"""
+WITH b AS (SELECT {_bin_sql('score', False)} AS bin, count(*) AS n, avg(score) AS ms, avg(label) AS lr,
+                  sum((score - label) * (score - label)) AS sq FROM {SCORED} GROUP BY 1),
+t AS (SELECT sum(n) AS claims, sum(sq) / sum(n) AS brier, sum(n * abs(ms - lr)) / sum(n) AS ece FROM b)
+SELECT CAST(claims AS BIGINT) AS claims, brier, ece,
+       CASE WHEN ece < 0.05 THEN 'excellent' WHEN ece < 0.10 THEN 'good' WHEN ece < 0.15 THEN 'fair' ELSE 'poor' END AS grade
+FROM t
+"""
+
+_GROUP_K = """count(*) AS claims, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives,
+       count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp, count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn,
+       count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp, count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+       avg(label) AS actual_rate, avg(prediction) AS predicted_rate, avg(amount) AS mean_amount"""
+
+# Reference SQL (DuckDB, tables as views): per family metrics with actual and predicted rates.
+GROUP_METRICS_SQL = f"""
+WITH k AS (SELECT {clean_sql('family')} AS family, {_GROUP_K} FROM {SCORED} GROUP BY 1 HAVING count(*) >= 10)
+SELECT family, claims, positives, negatives, tp, tn, fp, fn, (tp + tn) / claims AS accuracy, {_PRF},
+       actual_rate, predicted_rate, abs(actual_rate - predicted_rate) AS gap, mean_amount
+FROM k
+"""
+
+# Reference SQL (DuckDB, tables as views): best and worst subcategory by F1 and the spread of F1.
+GROUP_SUMMARY_SQL = f"""
+WITH k AS (SELECT {clean_sql('subcategory')} AS g, {_GROUP_K} FROM {SCORED} GROUP BY 1 HAVING count(*) >= 10),
+m AS (SELECT g, (tp + tn) / claims AS accuracy, {_PRF} FROM k)
+SELECT count(*) AS groups, arg_min(g, (-f1, g IS NULL, g)) AS best, arg_min(g, (f1, g IS NULL, g)) AS worst,
+       avg(accuracy) AS mean_accuracy, avg(f1) AS mean_f1, stddev_samp(f1) AS f1_std
+FROM m
+"""
+
+# Reference SQL (DuckDB, tables as views): metrics and FP amount for every value of five dimensions.
+SLICE_METRICS_SQL = f"""
+WITH s AS (SELECT {', '.join(f"coalesce({clean_sql(d)}, 'unknown') AS {d}" for d in ("family", "segment", "channel", "region", "market"))},
+                  prediction, label, amount FROM (SELECT x.*, c.region, c.market FROM {SCORED} x
+                  JOIN {latest_sql('claims_current')} c USING (claim_ref))),
+l AS (UNPIVOT s ON family, segment, channel, region, market INTO NAME dimension VALUE value),
+k AS (SELECT dimension, value, count(*) AS claims, count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn, count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+             coalesce(sum(amount) FILTER (WHERE prediction = 1 AND label = 0), 0.0) AS fp_amount
+      FROM l GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT dimension, value, claims, (tp + tn) / claims AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+       coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall, fp, fp_amount
+FROM k
+"""
