@@ -17,7 +17,7 @@ from claimflow.operators import finance as G
 from claimflow.operators.metrics import ratio
 from claimflow.plans.inputs import all_model_scores, scored_claims
 from claimflow.plans.routing import HIGH, LOW, quota_claims
-from claimflow.plans.sql_parts import LATEST_SCORES, QUOTA, SCORED, clean_sql, latest_sql
+from claimflow.plans.sql_parts import LATEST_SCORES, QUOTA, SCORED, clean_sql, day_sql, latest_sql
 
 
 def predicted(spark: SparkSession, root: str) -> DataFrame:
@@ -434,3 +434,127 @@ SELECT dimension, value, claims, (tp + tn) / claims AS accuracy, coalesce(tp / n
        coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall, fp, fp_amount
 FROM k
 """
+
+
+# Reference SQL (DuckDB, tables as views): volume, automation and automated metrics per month of qualification.
+MONTHLY_METRICS_SQL = f"""
+WITH k AS (SELECT strftime({day_sql('qualified_on')}, '%Y-%m') AS month, count(*) AS claims,
+                  count(*) FILTER (WHERE decision <> -1) AS automated, count(*) FILTER (WHERE decision = 1 AND label = 1) AS tp,
+                  count(*) FILTER (WHERE decision = 0 AND label = 0) AS tn, count(*) FILTER (WHERE decision = 1 AND label = 0) AS fp,
+                  count(*) FILTER (WHERE decision = 0 AND label = 1) AS fn
+           FROM {SCORED} WHERE {day_sql('qualified_on')} IS NOT NULL GROUP BY 1)
+SELECT month, claims, automated, automated / claims AS automation, coalesce((tp + tn) / nullif(automated, 0), 0.0) AS accuracy,
+       coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall
+FROM k WHERE automated > 0
+"""
+
+# Reference SQL (DuckDB, tables as views): five best and five worst subcategories by accuracy.
+RANK_GROUPS_SQL = f"""
+WITH k AS (SELECT {clean_sql('subcategory')} AS subcategory, count(*) AS claims,
+                  count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+           FROM {SCORED} GROUP BY 1 HAVING count(*) >= 50)
+SELECT 'top' AS side, CAST(row_number() OVER (ORDER BY accuracy DESC, subcategory NULLS FIRST) AS INTEGER) AS rank,
+       subcategory, claims, accuracy FROM k QUALIFY rank <= 5
+UNION ALL
+SELECT 'bottom', CAST(row_number() OVER (ORDER BY accuracy, subcategory NULLS FIRST) AS INTEGER) AS rank,
+       subcategory, claims, accuracy FROM k QUALIFY rank <= 5
+"""
+
+# Reference SQL (DuckDB, tables as views): subcategories tiered by automated accuracy with volume flags.
+PERFORMANCE_TIERS_SQL = f"""
+WITH k AS (SELECT {clean_sql('subcategory')} AS subcategory, count(*) AS claims,
+                  count(*) FILTER (WHERE decision = label) / count(*) FILTER (WHERE decision <> -1) AS accuracy
+           FROM {SCORED} GROUP BY 1 HAVING count(*) FILTER (WHERE decision <> -1) > 0),
+q AS (SELECT quantile_cont(claims, 0.7) AS v70, quantile_cont(accuracy, 0.3) AS a30 FROM k)
+SELECT subcategory, claims, accuracy,
+       CASE WHEN accuracy >= 0.98 THEN 'high' WHEN accuracy >= 0.95 THEN 'medium' ELSE 'low' END AS tier,
+       claims > v70 AS high_volume, accuracy < a30 AS weak
+FROM k CROSS JOIN q
+"""
+
+# Reference SQL (DuckDB, tables as views): metrics of the first and second half of the test year and a verdict.
+COMPARE_PERIODS_SQL = f"""
+WITH h AS (SELECT CASE WHEN month({day_sql('qualified_on')}) <= 6 THEN 'before' ELSE 'after' END AS half, prediction, label
+           FROM {SCORED} WHERE {day_sql('qualified_on')} IS NOT NULL),
+k AS (SELECT half, count(*) AS n, count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn, count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn FROM h GROUP BY half),
+m AS (SELECT half, coalesce((tp + tn) / nullif(n, 0), 0.0) AS accuracy, {_PRF} FROM k),
+l AS (UNPIVOT m ON accuracy, precision, recall, f1 INTO NAME metric VALUE v),
+w AS (SELECT metric, max(v) FILTER (WHERE half = 'before') AS before, max(v) FILTER (WHERE half = 'after') AS after FROM l GROUP BY 1),
+a AS (SELECT abs(CASE WHEN before = 0 THEN NULL ELSE 100 * (after - before) / before END) AS acc_pct FROM w WHERE metric = 'accuracy'),
+f AS (SELECT after AS f1_after FROM w WHERE metric = 'f1')
+SELECT metric, before, after, after - before AS change, CASE WHEN before = 0 THEN NULL ELSE 100 * (after - before) / before END AS pct_change,
+       CASE WHEN acc_pct < 5 AND f1_after > 0.70 THEN 'go' WHEN acc_pct < 5 THEN 'monitor' ELSE 'no-go' END AS verdict
+FROM w CROSS JOIN a CROSS JOIN f
+"""
+
+_AUC = f"""(SELECT sum(pos * (coalesce(below, 0) + 0.5 * neg)) / (sum(pos) * sum(neg)) AS auc
+    FROM (SELECT pos, neg, sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below
+          FROM (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+                FROM {SCORED} GROUP BY score)))"""
+
+# Reference SQL (DuckDB, tables as views): automated decisions scored against fixed KPI targets.
+KPI_SCORECARD_SQL = f"""
+WITH k AS (SELECT count(*) FILTER (WHERE decision = 1 AND label = 1) AS tp, count(*) FILTER (WHERE decision = 0 AND label = 0) AS tn,
+                  count(*) FILTER (WHERE decision = 1 AND label = 0) AS fp, count(*) FILTER (WHERE decision = 0 AND label = 1) AS fn
+           FROM {SCORED} WHERE decision <> -1),
+p AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0.0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0.0) AS r1,
+             coalesce(tn / nullif(tn + fn, 0), 0.0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0.0) AS r0 FROM k),
+v AS (SELECT coalesce((tp + tn) / nullif(tp + tn + fp + fn, 0), 0.0) AS accuracy,
+             coalesce((coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0.0) * (tp + fn)
+                       + coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0.0) * (tn + fp)) / nullif(tp + tn + fp + fn, 0), 0.0) AS weighted_f1,
+             p0 AS reject_precision, p1 AS approve_precision, r0 AS reject_recall, r1 AS approve_recall,
+             (SELECT auc FROM {_AUC}) AS auc FROM p),
+l AS (UNPIVOT v ON accuracy, weighted_f1, reject_precision, approve_precision, reject_recall, approve_recall, auc
+      INTO NAME kpi VALUE value),
+t AS (SELECT * FROM (VALUES ('accuracy', 0.90), ('weighted_f1', 0.95), ('reject_precision', 0.97), ('approve_precision', 0.95),
+                            ('reject_recall', 0.90), ('approve_recall', 0.90), ('auc', 0.98)) t(kpi, target))
+SELECT kpi, value, CAST(target AS DOUBLE) AS target,
+       CASE WHEN value >= target THEN 'met' WHEN value >= target - 0.05 THEN 'near' ELSE 'missed' END AS status
+FROM l JOIN t USING (kpi)
+"""
+
+# Reference SQL (DuckDB, tables as views): wrong 0.5-cut predictions ranked by score within their type.
+ERROR_ROWS_SQL = f"""
+SELECT claim_ref, error_type, score, row_number() OVER (PARTITION BY error_type ORDER BY score DESC, claim_ref) AS rank
+FROM (SELECT claim_ref, score, CASE WHEN prediction = 1 THEN 'FP' ELSE 'FN' END AS error_type
+      FROM {SCORED} WHERE prediction <> label)
+"""
+
+# Reference SQL (DuckDB, tables as views): amount and revenue profile of correct claims, FPs and FNs.
+ERROR_PROFILE_SQL = f"""
+SELECT type, count(*) AS claims, count(*) / sum(count(*)) OVER () AS share, sum(amount) AS amount_sum, avg(amount) AS amount_mean,
+       quantile_cont(amount, 0.25) AS amount_q1, quantile_cont(amount, 0.5) AS amount_median, quantile_cont(amount, 0.75) AS amount_q3,
+       quantile_cont(revenue_cum, 0.25) AS revenue_q1, quantile_cont(revenue_cum, 0.5) AS revenue_median,
+       quantile_cont(revenue_cum, 0.75) AS revenue_q3,
+       CASE type WHEN 'FP' THEN sum(amount) WHEN 'FN' THEN 2 * sum(amount) ELSE 0.0 END AS loss
+FROM (SELECT *, CASE WHEN prediction = label THEN 'correct' WHEN prediction = 1 THEN 'FP' ELSE 'FN' END AS type FROM {SCORED})
+GROUP BY type
+"""
+
+# Reference SQL (DuckDB, tables as views): FP and FN counts per value of five dimensions, top ten by errors.
+ERROR_CROSSTAB_SQL = f"""
+WITH s AS (SELECT {', '.join(f"coalesce({clean_sql(d)}, 'unknown') AS {d}" for d in ("family", "segment", "channel", "client_priority", "category"))},
+                  prediction, label FROM {SCORED}),
+l AS (UNPIVOT s ON family, segment, channel, client_priority, category INTO NAME dimension VALUE value),
+k AS (SELECT dimension, value, count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn FROM l GROUP BY 1, 2)
+SELECT dimension, CAST(row_number() OVER (PARTITION BY dimension ORDER BY fp + fn DESC, value) AS INTEGER) AS rank,
+       value, fp, fn, fp + fn AS errors
+FROM k WHERE fp + fn > 0 QUALIFY rank <= 10
+"""
+
+# Reference SQL (DuckDB, tables as views): confident and other errors per type.
+ERROR_CONFIDENCE_SQL = f"""
+WITH e AS (SELECT * FROM {SCORED} WHERE prediction <> label),
+t AS (SELECT * FROM (VALUES ('FP'), ('FN')) t(error_type))
+SELECT t.error_type, count(e.claim_ref) AS errors,
+       count(e.claim_ref) FILTER (WHERE (t.error_type = 'FP' AND e.score >= 0.8) OR (t.error_type = 'FN' AND e.score <= 0.2)) AS confident,
+       count(e.claim_ref) - count(e.claim_ref) FILTER (WHERE (t.error_type = 'FP' AND e.score >= 0.8)
+                                                     OR (t.error_type = 'FN' AND e.score <= 0.2)) AS other,
+       coalesce(count(e.claim_ref) FILTER (WHERE (t.error_type = 'FP' AND e.score >= 0.8) OR (t.error_type = 'FN' AND e.score <= 0.2))
+                / nullif(count(e.claim_ref), 0), 0.0) AS confident_share
+FROM t LEFT JOIN e ON (t.error_type = 'FP' AND e.prediction = 1) OR (t.error_type = 'FN' AND e.prediction = 0)
+GROUP BY t.error_type
+"""

@@ -175,3 +175,19 @@ SELECT {clean_sql('family')} AS family, count(*) AS claims,
 FROM {QUOTA} WHERE label IS NOT NULL
 GROUP BY 1
 """
+
+DECISION_CROSSTAB_SQL = f"""
+SELECT family, count(*) FILTER (WHERE final_decision = 0) AS rejected, count(*) FILTER (WHERE final_decision = -1) AS reviewed,
+       count(*) FILTER (WHERE final_decision = 1) AS approved, count(*) AS total,
+       count(*) FILTER (WHERE final_decision = 1) / count(*) AS approve_share
+FROM (SELECT {clean_sql('family')} AS family, final_decision FROM {QUOTA})
+GROUP BY family ORDER BY approved DESC, family NULLS LAST LIMIT 10
+"""
+
+DECISION_PROFILE_SQL = f"""
+SELECT CAST(q.final_decision AS INTEGER) AS final_decision, count(*) AS claims, avg(q.amount) AS mean_amount,
+       quantile_cont(q.amount, 0.5) AS median_amount, avg(c.tenure_years) AS mean_tenure,
+       avg(c.revenue_cum) FILTER (WHERE c.revenue_cum > 0) AS mean_revenue
+FROM {QUOTA} q JOIN {latest_sql('claims_current')} c USING (claim_ref)
+GROUP BY q.final_decision
+"""
