@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimflow.operators import evaluation as E
 from claimflow.operators import thresholds as T
 from claimflow.plans.inputs import all_model_scores, scored_claims
+from claimflow.plans.sql_parts import ALL_MODEL_SCORES, grid_sql
 from claimflow.sources.tables import SCORES, read_table
 
 
@@ -66,3 +67,67 @@ def compare_scored_models(scores: DataFrame, models: list[str]) -> DataFrame:
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """For each saved model: best tiered thresholds, automated metrics, AUC and the winner by net gain."""
     return compare_scored_models(all_model_scores(spark, root), model_names(spark, root))
+
+
+_BOOST_A = f"(SELECT * FROM {ALL_MODEL_SCORES} WHERE model_name = 'boost_a')"
+
+# Reference SQL (DuckDB, tables as views): statistics of every tiered-grid pair for the boost_a scores.
+THRESHOLD_GRID_SQL = f"""
+SELECT low, high, rejected, reviewed, approved, fp, fn, reject_precision, approve_precision, automation, net_gain
+FROM {grid_sql(_BOOST_A, (5, 49), (50, 96))}
+"""
+
+# Reference SQL (DuckDB, tables as views): best-gain pair under precision floors 0.95 / 0.93.
+BEST_THRESHOLDS_GAIN_SQL = f"""
+WITH g AS {grid_sql(_BOOST_A, (10, 48), (50, 94))},
+t AS (SELECT *, CASE WHEN reject_precision >= 0.95 AND approve_precision >= 0.93 THEN 1 ELSE 2 END AS tier FROM g),
+b AS (SELECT low, high, net_gain, automation, reject_precision, approve_precision, tier FROM t
+      ORDER BY tier, net_gain DESC, low, high LIMIT 1)
+SELECT * FROM b
+UNION ALL
+SELECT 0.3, 0.7, NULL, NULL, NULL, NULL, 3 WHERE NOT EXISTS (SELECT 1 FROM b)
+"""
+
+_TIERED = """SELECT *, CASE WHEN reject_precision >= 0.93 AND approve_precision >= 0.90 THEN 1
+                  WHEN reject_precision >= 0.90 AND approve_precision >= 0.87 THEN 2 ELSE 3 END AS tier,
+               CASE WHEN reject_precision >= 0.93 AND approve_precision >= 0.90 THEN net_gain
+                    WHEN reject_precision >= 0.90 AND approve_precision >= 0.87 THEN net_gain + 100000 * automation
+                    ELSE net_gain + 50000 * automation END AS objective"""
+
+# Reference SQL (DuckDB, tables as views): tiered pair choice for the boost_a scores.
+BEST_THRESHOLDS_TIERED_SQL = f"""
+WITH b AS (SELECT low, high, tier, objective, net_gain, automation, reject_precision, approve_precision
+           FROM ({_TIERED} FROM {grid_sql(_BOOST_A, (5, 49), (50, 96))}) ORDER BY tier, objective DESC, low, high LIMIT 1)
+SELECT * FROM b
+UNION ALL
+SELECT 0.3, 0.7, 4, NULL, NULL, NULL, NULL, NULL WHERE NOT EXISTS (SELECT 1 FROM b)
+"""
+
+# Reference SQL (DuckDB, tables as views): automation-first pair under precision floors 0.95 / 0.93.
+BEST_THRESHOLDS_AUTOMATION_SQL = f"""
+WITH g AS {grid_sql(_BOOST_A, (10, 44), (55, 89))},
+b AS (SELECT low, high, automation, reject_precision, approve_precision, 'search' AS chosen FROM g
+      WHERE rejected > 0 AND approved > 0 AND reject_precision >= 0.95 AND approve_precision >= 0.93
+      ORDER BY automation + 0.1 * (reject_precision + approve_precision) DESC, low, high LIMIT 1),
+f AS (SELECT 0.3 AS low, 0.7 AS high,
+             count(*) FILTER (WHERE score <= 0.3 OR score >= 0.7) / count(*) AS automation,
+             coalesce(count(*) FILTER (WHERE score <= 0.3 AND label = 0) / nullif(count(*) FILTER (WHERE score <= 0.3), 0), 0.0)
+                 AS reject_precision,
+             coalesce(count(*) FILTER (WHERE score >= 0.7 AND label = 1) / nullif(count(*) FILTER (WHERE score >= 0.7), 0), 0.0)
+                 AS approve_precision, 'fallback' AS chosen FROM {_BOOST_A})
+SELECT * FROM b UNION ALL SELECT * FROM f WHERE NOT EXISTS (SELECT 1 FROM b)
+"""
+
+# Reference SQL (DuckDB, tables as views): per model tiered thresholds, gain, AUC and the winner.
+COMPARE_MODELS_SQL = f"""
+WITH t AS (SELECT * FROM ({_TIERED} FROM {grid_sql(ALL_MODEL_SCORES, (5, 49), (50, 96))})
+           QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY tier, objective DESC, low, high) = 1),
+a AS (SELECT model_name, sum(pos * (coalesce(below, 0) + 0.5 * neg)) / nullif(sum(pos) * sum(neg), 0) AS auc
+      FROM (SELECT model_name, pos, neg, sum(neg) OVER (PARTITION BY model_name ORDER BY score
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below
+            FROM (SELECT model_name, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+                  FROM {ALL_MODEL_SCORES} GROUP BY 1, 2)) GROUP BY 1)
+SELECT t.model_name, low, high, net_gain, automation AS automation_rate, reject_precision, approve_precision, a.auc,
+       row_number() OVER (ORDER BY net_gain DESC, t.model_name) = 1 AS winner
+FROM t LEFT JOIN a USING (model_name)
+"""

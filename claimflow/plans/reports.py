@@ -17,7 +17,7 @@ from claimflow.operators import finance as G
 from claimflow.operators.metrics import ratio
 from claimflow.plans.inputs import all_model_scores, scored_claims
 from claimflow.plans.routing import HIGH, LOW, quota_claims
-from claimflow.plans.sql_parts import LATEST_SCORES, QUOTA, SCORED, clean_sql, day_sql, latest_sql
+from claimflow.plans.sql_parts import ALL_MODEL_SCORES, LATEST_SCORES, QUOTA, SCORED, clean_sql, day_sql, latest_sql
 
 
 def predicted(spark: SparkSession, root: str) -> DataFrame:
@@ -558,3 +558,39 @@ SELECT t.error_type, count(e.claim_ref) AS errors,
 FROM t LEFT JOIN e ON (t.error_type = 'FP' AND e.prediction = 1) OR (t.error_type = 'FN' AND e.prediction = 0)
 GROUP BY t.error_type
 """
+
+
+# Reference SQL (DuckDB, tables as views): exact ROC AUC of each model's latest scores.
+ROC_AUC_SQL = f"""
+SELECT model_name, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (coalesce(below, 0) + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM (SELECT model_name, pos, neg, sum(neg) OVER (PARTITION BY model_name ORDER BY score
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below
+      FROM (SELECT model_name, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+            FROM {ALL_MODEL_SCORES} GROUP BY 1, 2))
+GROUP BY model_name
+"""
+
+_AT_OR_ABOVE = f"""(SELECT score, sum(pos) OVER (ORDER BY score DESC) AS tp_at, sum(neg) OVER (ORDER BY score DESC) AS fp_at,
+           sum(pos) OVER () AS p, sum(neg) OVER () AS n
+    FROM (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+          FROM {SCORED} GROUP BY score))"""
+
+# Reference SQL (DuckDB, tables as views): ROC points at each distinct score with the points nearest the policy.
+ROC_CURVE_SQL = f"""
+WITH r AS (SELECT score AS threshold, coalesce(fp_at / nullif(n, 0), 0.0) AS fpr, coalesce(tp_at / nullif(p, 0), 0.0) AS tpr
+           FROM {_AT_OR_ABOVE}
+           UNION ALL SELECT CAST('infinity' AS DOUBLE), 0.0, 0.0),
+m AS (SELECT *, row_number() OVER (ORDER BY abs(threshold - 0.3), threshold DESC) AS r_low,
+             row_number() OVER (ORDER BY abs(threshold - 0.7), threshold DESC) AS r_high FROM r)
+SELECT threshold, fpr, tpr, CASE WHEN r_low = 1 THEN 'low' WHEN r_high = 1 THEN 'high' END AS mark FROM m
+"""
+
+# Reference SQL (DuckDB, tables as views): precision and recall at each distinct score and the average precision.
+PR_CURVE_SQL = f"""
+WITH r AS (SELECT score AS threshold, tp_at / (tp_at + fp_at) AS precision, coalesce(tp_at / nullif(p, 0), 0.0) AS recall
+           FROM {_AT_OR_ABOVE}),
+a AS (SELECT sum((recall - coalesce(prev, 0.0)) * precision) AS ap
+      FROM (SELECT *, lag(recall) OVER (ORDER BY threshold DESC) AS prev FROM r))
+SELECT threshold, precision, recall, ap AS average_precision FROM r CROSS JOIN a
+"""

@@ -101,3 +101,35 @@ SCORED = (f"(SELECT c.claim_ref, c.justified AS label, s.score, coalesce({amount
           f"CASE WHEN s.score <= 0.3 THEN 0 WHEN s.score >= 0.7 THEN 1 ELSE -1 END AS decision "
           f"FROM {latest_sql('claims_current')} c JOIN {LATEST_SCORES} s USING (claim_ref) "
           f"WHERE c.justified IS NOT NULL AND isfinite(s.score))")
+
+
+# Labelled test-year claims with every model's latest finite score and the parsed amount (NULL as 0).
+ALL_MODEL_SCORES = (f"(SELECT s.model_name, c.claim_ref, c.justified AS label, s.score, "
+                    f"coalesce({amount_sql('c.amount_requested')}, 0.0) AS amount "
+                    f"FROM {latest_sql('claims_current')} c JOIN (SELECT claim_ref, model_name, score FROM risk_scores "
+                    f"QUALIFY row_number() OVER (PARTITION BY claim_ref, model_name ORDER BY scored_at DESC, run_id DESC) = 1) s "
+                    f"USING (claim_ref) WHERE c.justified IS NOT NULL AND isfinite(s.score))")
+
+
+def grid_sql(source: str, lows: tuple[int, int], highs: tuple[int, int], step: int = 2) -> str:
+    """Statistics of every (low, high) pair per model by brute force: every claim against every pair.
+
+    ``source`` has model_name, score, label and amount; ``lows`` and ``highs`` are inclusive ranges
+    of hundredths.
+    """
+    return f"""(WITH s AS {source},
+g AS (SELECT CAST(l.range AS DOUBLE) / 100 AS low, CAST(h.range AS DOUBLE) / 100 AS high
+      FROM range({lows[0]}, {lows[1] + 1}, {step}) l, range({highs[0]}, {highs[1] + 1}, {step}) h WHERE l.range < h.range),
+x AS (SELECT s.model_name, g.low, g.high, s.label, s.amount,
+             CASE WHEN s.score <= g.low THEN 0 WHEN s.score >= g.high THEN 1 ELSE -1 END AS z FROM s CROSS JOIN g),
+c AS (SELECT model_name, low, high, quantile_cont(amount, 0.99) AS cap FROM x WHERE z <> -1 GROUP BY ALL)
+SELECT x.model_name, x.low, x.high, count(*) FILTER (WHERE z = 0) AS rejected, count(*) FILTER (WHERE z = -1) AS reviewed,
+       count(*) FILTER (WHERE z = 1) AS approved, count(*) FILTER (WHERE z = 1 AND label = 0) AS fp,
+       count(*) FILTER (WHERE z = 0 AND label = 1) AS fn,
+       coalesce(count(*) FILTER (WHERE z = 0 AND label = 0) / nullif(count(*) FILTER (WHERE z = 0), 0), 0.0) AS reject_precision,
+       coalesce(count(*) FILTER (WHERE z = 1 AND label = 1) / nullif(count(*) FILTER (WHERE z = 1), 0), 0.0) AS approve_precision,
+       count(*) FILTER (WHERE z <> -1) / count(*) AS automation,
+       169.0 * count(*) FILTER (WHERE z <> -1) - coalesce(sum(least(amount, c.cap)) FILTER (WHERE z = 1 AND label = 0), 0.0)
+           - 2 * coalesce(sum(least(amount, c.cap)) FILTER (WHERE z = 0 AND label = 1), 0.0) AS net_gain
+FROM x JOIN c USING (model_name, low, high)
+GROUP BY x.model_name, x.low, x.high)"""
