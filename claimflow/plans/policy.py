@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,14 @@ def compare_scored_models(scores: DataFrame, models: list[str]) -> DataFrame:
     aggregate, so a few models cost a few cheap jobs.
     """
     aucs = E.roc_auc(scores, by="model_name")
-    picks = []
-    for m in models:
-        one = scores.filter(F.col("model_name") == m)
-        best = T.best_thresholds_tiered(one)
-        picks.append(best.select(F.lit(m).alias("model_name"), "low", "high", "net_gain",
-                                 F.col("automation").alias("automation_rate"), "reject_precision",
-                                 "approve_precision"))
+
+    def pick(m):
+        best = T.best_thresholds_tiered(scores.filter(F.col("model_name") == m))
+        return best.select(F.lit(m).alias("model_name"), "low", "high", "net_gain",
+                           F.col("automation").alias("automation_rate"), "reject_precision", "approve_precision")
+    # each search writes its small intermediate tables; the models' searches run as concurrent jobs
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(models)))) as pool:
+        picks = list(pool.map(pick, models))
     chosen = reduce(DataFrame.unionByName, picks)
     out = chosen.join(aucs.select("model_name", "auc"), "model_name", "left")
     best = out.orderBy(F.col("net_gain").desc_nulls_last(), "model_name").limit(1).select(

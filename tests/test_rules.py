@@ -143,10 +143,31 @@ def test_threshold_grid_equals_brute_force(spark):
         rows.append((s, rng.randint(0, 1), rng.choice([10.0, 250.5, 999.0, round(rng.uniform(0, 20000), 2)])))
     df = spark.createDataFrame(rows, "score double, label int, amount double")
     lows, highs = T.hundredths(5, 49, 4), T.hundredths(50, 96, 4)
-    got = {(r.low, r.high): (r.rejected, r.reviewed, r.approved, r.fp, r.fn, r.net_gain)
-           for r in T.threshold_grid(df, lows, highs).collect()}
     want = _brute_grid(rows, lows, highs)
-    assert set(got) == set(want)
-    for k, v in want.items():
-        assert got[k][:5] == v[:5], k
-        assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
+    for limit in (0, 10**9):  # the bucketed path and the direct path
+        got = {(r.low, r.high): (r.rejected, r.reviewed, r.approved, r.fp, r.fn, r.net_gain)
+               for r in T.threshold_grid(df, lows, highs, direct_limit=limit).collect()}
+        assert set(got) == set(want)
+        for k, v in want.items():
+            assert got[k][:5] == v[:5], k
+            assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
+
+
+def test_threshold_grid_with_ties_negatives_and_tiny_tables(spark):
+    rng = random.Random(23)
+    lows, highs = T.hundredths(5, 49, 6), T.hundredths(50, 96, 6)
+    for n, pool in ((1500, [5000.0, 5000.0, 5000.0, 120.0, -40.0]), (7, [1.0, 2.0])):
+        rows = []
+        for _ in range(n):
+            s = rng.choice([0.05, 0.3, 0.7, 0.96, rng.random(), rng.random()])
+            amt = rng.choice(pool + [round(rng.uniform(-100, 9000), 2)])
+            rows.append((s, rng.randint(0, 1), amt))
+        df = spark.createDataFrame(rows, "score double, label int, amount double")
+        want = _brute_grid(rows, lows, highs)
+        for limit in (0, 10**9):  # the bucketed path and the direct path
+            got = {(r.low, r.high): (r.rejected, r.reviewed, r.approved, r.fp, r.fn, r.net_gain)
+                   for r in T.threshold_grid(df, lows, highs, direct_limit=limit).collect()}
+            assert set(got) == set(want)
+            for k, v in want.items():
+                assert got[k][:5] == v[:5], k
+                assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
