@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.decisions import APPROVE, REJECT, REVIEW
 from claimflow.operators.metrics import accuracy, confusion_aggs, f1, precision, ratio, recall, specificity
-from claimflow.operators.ordered import cumulative, exact_quantiles
+from claimflow.operators.ordered import cumulative, exact_quantiles, sorted_rank
 
 ALL = "ALL"
 
@@ -300,19 +300,14 @@ def error_rows(df: DataFrame, key: str = "claim_ref", score: str = "score", pred
                label: str = "label") -> DataFrame:
     """Wrong predictions ranked within their type by score descending, then key.
 
-    The rank is the count of same-type errors with a higher score (from the
-    bucketed running sum over distinct scores) plus the position among equal
-    scores, so the ranking needs no single-task sort of all errors.
+    The rank comes from :func:`sorted_rank`: the errors are range-partitioned
+    on (type, score, key), so even a score shared by many claims is ranked by
+    several tasks, and no step sorts all errors in one task.
     """
     errs = df.withColumn("error_type", error_type(pred, label)).filter(F.col("error_type") != "correct").select(
         key, "error_type", score)
-    per_score = errs.groupBy("error_type", score).agg(F.count(F.lit(1)).alias("_n"))
-    above = cumulative(per_score, score, ["_n"], by="error_type", descending=True).select(
-        "error_type", score, (F.col("cum__n") - F.col("_n")).alias("_above"))
-    w = Window.partitionBy("error_type", score).orderBy(key)
-    ties = errs.withColumn("_pos", F.row_number().over(w))
-    return ties.join(above, ["error_type", score]).select(
-        key, "error_type", score, (F.col("_above") + F.col("_pos")).cast("bigint").alias("rank"))
+    ranked = sorted_rank(errs, "error_type", [F.col(score).desc(), F.col(key).asc()])
+    return ranked.select(key, "error_type", score, F.col("rank").cast("bigint"))
 
 
 def performance_tiers(df: DataFrame, by: str, decision: str = "decision", label: str = "label",

@@ -165,3 +165,26 @@ def hash_rank(df: DataFrame, key: str, by=(), seed: int = 42, buckets: int = 102
     offsets = sizes.select(*by, "_b", F.coalesce(F.sum("_sz").over(before), F.lit(0)).alias("_off"))
     ranked = join_on(tagged, offsets, [*by, "_b"])
     return ranked.withColumn(out, (F.col("_off") + F.col("_in")).cast("long")).drop("_h", "_b", "_in", "_off")
+
+
+def sorted_rank(df: DataFrame, by, order: Sequence, out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within ``by`` in the total order ``order``.
+
+    ``order`` is a list of Column sort expressions that make the order total
+    (end it with a unique key).  Rows are range-partitioned on ``by`` and the
+    full order, so a value shared by many rows is still split across tasks by
+    the later keys; each range partition is numbered on its own, and the
+    sizes of the earlier partitions (one small row per group and partition)
+    are added back.
+    """
+    by = _as_list(by)
+    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
+    parted = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    inner = Window.partitionBy("_pid", *by).orderBy(*order)
+    parted = parted.withColumn("_in", F.row_number().over(inner))
+    sizes = parted.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_sz"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_pid", F.coalesce(F.sum("_sz").over(before), F.lit(0)).alias("_off"))
+    ranked = join_on(parted, offsets, [*by, "_pid"])
+    return ranked.withColumn(out, (F.col("_off") + F.col("_in")).cast("long")).drop("_pid", "_in", "_off")

@@ -171,3 +171,16 @@ def test_threshold_grid_with_ties_negatives_and_tiny_tables(spark):
             for k, v in want.items():
                 assert got[k][:5] == v[:5], k
                 assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
+
+
+def test_sorted_rank_splits_a_hot_value(spark):
+    from claimflow.operators.ordered import sorted_rank
+    # a third of the rows share one score
+    rows = [(f"K{i:05d}", "FP" if i % 2 else "FN", 0.5 if i % 3 == 0 else round((i * 37 % 1000) / 1000, 3))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "claim_ref string, error_type string, score double")
+    got = {r.claim_ref: r.rank for r in sorted_rank(df, "error_type", [F.col("score").desc(), F.col("claim_ref")],
+                                                     partitions=7).collect()}
+    for t in ("FP", "FN"):
+        ordered = sorted((r for r in rows if r[1] == t), key=lambda r: (-r[2], r[0]))
+        assert [got[r[0]] for r in ordered] == list(range(1, len(ordered) + 1))
