@@ -133,3 +133,26 @@ SELECT x.model_name, x.low, x.high, count(*) FILTER (WHERE z = 0) AS rejected, c
            - 2 * coalesce(sum(least(amount, c.cap)) FILTER (WHERE z = 0 AND label = 1), 0.0) AS net_gain
 FROM x JOIN c USING (model_name, low, high)
 GROUP BY x.model_name, x.low, x.high)"""
+
+
+def ks_pvalue_sql(d: str, n1: str, n2: str) -> str:
+    """Large-sample two-sided KS p-value: the Kolmogorov tail at sqrt(n) D + 1 / (6 sqrt(n)), n = n1 n2 / (n1 + n2)."""
+    x = f"(sqrt({n1} * {n2} / ({n1} + {n2})) * {d} + 1 / (6 * sqrt({n1} * {n2} / ({n1} + {n2}))))"
+    small = (f"(1 - sqrt(2 * pi()) / {x} * (SELECT sum(exp(-((2 * k - 1) * (2 * k - 1)) * pi() * pi() / (8 * {x} * {x}))) "
+             f"FROM range(1, 60) r(k)))")
+    large = f"(SELECT sum(2 * CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * k * k * {x} * {x})) FROM range(1, 101) r(k))"
+    return (f"(CASE WHEN {n1} <= 0 OR {n2} <= 0 THEN NULL WHEN {x} <= 0 THEN 1.0 "
+            f"WHEN {x} < 1 THEN least(1.0, greatest(0.0, {small})) ELSE least(1.0, greatest(0.0, {large})) END)")
+
+
+def ks_sql(long: str, by: str) -> str:
+    """KS statistic, sizes and sums per group of ``long`` (columns {by}, side 0/1, value), finite values only."""
+    return f"""(WITH v AS (SELECT {by}, side, value FROM {long} WHERE isfinite(value)),
+c AS (SELECT {by}, value, count(*) FILTER (WHERE side = 0) AS n0, count(*) FILTER (WHERE side = 1) AS n1 FROM v GROUP BY ALL),
+t AS (SELECT {by}, sum(n0) AS t0, sum(n1) AS t1, sum(value * n0) AS s0, sum(value * n1) AS s1 FROM c GROUP BY ALL),
+r AS (SELECT c.{by}, sum(n0) OVER w AS c0, sum(n1) OVER w AS c1 FROM c
+      WINDOW w AS (PARTITION BY c.{by} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+d AS (SELECT r.{by}, max(abs(coalesce(c0 / nullif(t0, 0), 0.0) - coalesce(c1 / nullif(t1, 0), 0.0))) AS statistic
+      FROM r JOIN t USING ({by}) GROUP BY ALL)
+SELECT t.{by}, CAST(t0 AS BIGINT) AS n0, CAST(t1 AS BIGINT) AS n1, s0, s1, coalesce(d.statistic, 0.0) AS statistic
+FROM t LEFT JOIN d USING ({by}))"""

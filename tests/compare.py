@@ -33,6 +33,10 @@ def _norm(v, digits: int):
         return round(float(v), digits)
     if isinstance(v, bool):
         return bool(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
