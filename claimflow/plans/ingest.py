@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.text import clean_text
 from claimflow.plans.inputs import current_frame, history_frame
-from claimflow.plans.sql_parts import clean_sql, latest_sql
+from claimflow.plans.sql_parts import amount_sql, clean_sql, day_sql, latest_sql, strip_sql
 from claimflow.session import work_path
 from claimflow.sources import exports as X
 from claimflow.sources import files
+from claimflow.sources.roles import ROLES
 from claimflow.sources.roles import check_columns as resolve_check
 from claimflow.sources.tables import CURRENT, HISTORY, INCOMING, current_claims, read_table
 
@@ -111,3 +112,68 @@ FROM (SELECT 'train' AS period, justified, family FROM {latest_sql('claims_histo
       UNION ALL SELECT 'test', justified, family FROM {latest_sql('claims_current')})
 GROUP BY period
 """
+
+
+_BLANK = f"(family IS NULL OR {strip_sql('family')} = '')"
+
+# Reference SQL (DuckDB, tables as views): the clean claims table of both exports.
+INGEST_CLAIM_EXPORTS_SQL = f"""
+SELECT claim_ref, period, client_code, {day_sql('qualified_on')} AS qualified_on, {clean_sql('family')} AS family,
+       {clean_sql('category')} AS category, {clean_sql('subcategory')} AS subcategory, {amount_sql('amount_requested')} AS amount,
+       CASE WHEN {clean_sql('private_bank')} IN ('yes', 'y', 'true', '1') THEN 1 ELSE 0 END AS private_bank,
+       CAST(justified AS INTEGER) AS label, CAST(exported_at AS TIMESTAMP) AS exported_at
+FROM (SELECT *, 'train' AS period FROM {latest_sql('claims_history')}
+      UNION ALL BY NAME SELECT *, 'test' AS period FROM {latest_sql('claims_current')})
+WHERE NOT {_BLANK}
+"""
+
+# Reference SQL (DuckDB, tables as views): the claims table after merging both exports by latest export time.
+MERGE_CLAIM_EXPORT_SQL = f"""
+SELECT claim_ref, client_code, qualified_on, family, amount_requested, justified, CAST(exported_at AS TIMESTAMP) AS exported_at
+FROM (SELECT claim_ref, client_code, qualified_on, family, amount_requested, justified, exported_at FROM claims_history
+      UNION ALL SELECT claim_ref, client_code, qualified_on, family, amount_requested, justified, exported_at FROM claims_current)
+WHERE claim_ref IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY claim_ref ORDER BY exported_at DESC) = 1
+"""
+
+# Reference SQL (DuckDB, tables as views): rows failing each ingest check in both exports.
+def _validate_sql(table: str) -> str:
+    checks = {
+        "claim_ref_missing": "claim_ref IS NULL",
+        "client_code_invalid": "client_code IS NULL OR NOT regexp_matches(client_code, '^[0-9]{9}$')",
+        "qualified_on_invalid": f"{day_sql('qualified_on')} IS NULL",
+        "amount_unreadable": f"{amount_sql('amount_requested')} IS NULL",
+        "label_invalid": "justified IS NULL OR justified NOT IN (0, 1)",
+        "family_missing": _BLANK,
+    }
+    rows = " UNION ALL ".join(f"SELECT '{table}' AS table_name, '{n}' AS check_name, count(*) FILTER (WHERE {c}) AS failing, "
+                              f"count(*) AS rows FROM {table}" for n, c in checks.items())
+    dup = (f"SELECT '{table}', 'duplicate_row', (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})), "
+           f"(SELECT count(*) FROM {table})")
+    return f"{rows} UNION ALL {dup}"
+
+
+VALIDATE_CLAIMS_SQL = f"""
+SELECT table_name, check_name, CAST(failing AS BIGINT) AS failing, CAST(rows AS BIGINT) AS rows
+FROM ({_validate_sql('claims_history')} UNION ALL {_validate_sql('claims_current')})
+"""
+
+# Reference SQL (DuckDB, tables as views): test-year claims per family, as written and read back.
+WRITE_REPORT_SQL = f"""
+SELECT {clean_sql('family')} AS family, CAST(count(*) AS BIGINT) AS claims FROM {latest_sql('claims_current')} GROUP BY 1
+"""
+
+
+_ROLE_ROWS = ", ".join(f"('{r}', {str(req).lower()}, {i}, '{n}')" for r, req, names in ROLES for i, n in enumerate(names))
+
+# Reference SQL (DuckDB, tables as views): the column filling each input role of the feed and the test-year export.
+CHECK_COLUMNS_SQL = f"""
+WITH roles AS (SELECT * FROM (VALUES {_ROLE_ROWS}) r(role, required, pos, name)),
+t AS (SELECT * FROM (VALUES ('claims_incoming'), ('claims_current')) t(table_name)),
+m AS (SELECT t.table_name, roles.role, roles.required, roles.pos, roles.name FROM t CROSS JOIN roles
+      JOIN information_schema.columns c ON c.table_name = t.table_name AND c.column_name = roles.name)
+SELECT t.table_name, r.role, r.required, arg_min(m.name, m.pos) AS "column", count(m.name) > 0 AS present
+FROM t CROSS JOIN (SELECT DISTINCT role, required FROM roles) r
+LEFT JOIN m ON m.table_name = t.table_name AND m.role = r.role
+GROUP BY t.table_name, r.role, r.required
+"""

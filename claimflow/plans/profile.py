@@ -169,3 +169,75 @@ m AS (SELECT 'amount' AS column_name, CAST(NULL AS DOUBLE) AS max_abs_corr FROM
       UNION ALL SELECT 'amount_paid', greatest(abs(ap), abs(rp), abs(tp), abs(dp)) FROM c)
 SELECT column_name, max_abs_corr, coalesce(max_abs_corr > 0.95, false) AS dropped FROM m
 """
+
+
+_SCREEN = f"""(SELECT justified AS label, coalesce({amount_sql('amount_requested')}, 0.0) AS amount,
+                      CAST(revenue_cum AS DOUBLE) AS revenue_cum, CAST(tenure_years AS DOUBLE) AS tenure_years,
+                      CAST(est_delay_days AS DOUBLE) AS est_delay_days, CAST(amount_paid AS DOUBLE) AS amount_paid
+               FROM {latest_sql('claims_history')} WHERE justified IS NOT NULL)"""
+
+
+def _importances_sql() -> str:
+    parts = []
+    for c in SCREEN_FEATURES:
+        parts.append(f"SELECT '{c}' AS feature, 'corr' AS method, coalesce(abs(corr({c}, label)), 0.0) AS importance FROM {_SCREEN}")
+        parts.append(f"SELECT '{c}', 'gap', coalesce(abs(avg({c}) FILTER (WHERE label = 1) - avg({c}) FILTER (WHERE label = 0)), 0.0) "
+                     f"FROM {_SCREEN}")
+        parts.append(f"SELECT '{c}', 'fill', coalesce(count({c}) / nullif(count(*), 0), 0.0) FROM {_SCREEN}")
+    return "(" + " UNION ALL ".join(parts) + ")"
+
+
+# Reference SQL (DuckDB, tables as views): features kept by combining three min-max scaled importances.
+SELECT_FEATURES_SQL = f"""
+WITH i AS {_importances_sql()},
+s AS (SELECT feature, method, CASE WHEN max(importance) OVER w = min(importance) OVER w THEN 0.0
+                                   ELSE (importance - min(importance) OVER w) / (max(importance) OVER w - min(importance) OVER w) END AS scaled
+      FROM i WINDOW w AS (PARTITION BY method)),
+g AS (SELECT feature, avg(scaled) AS score, CAST(count(*) FILTER (WHERE scaled > 0.1) AS INTEGER) AS strong FROM s GROUP BY feature)
+SELECT feature, score, strong, strong >= 2 AS selected, CASE WHEN strong >= 2 THEN NULL ELSE 'weak' END AS reason FROM g
+"""
+
+# Reference SQL (DuckDB, tables as views): cumulative shares of 100 x |correlation with the label|.
+IMPORTANCE_SUMMARY_SQL = f"""
+WITH i AS (SELECT feature, 100 * importance AS importance FROM {_importances_sql()} WHERE method = 'corr'),
+r AS (SELECT feature, importance, CAST(row_number() OVER (ORDER BY importance DESC, feature) AS INTEGER) AS rank,
+             coalesce(importance / nullif(sum(importance) OVER (), 0), 0.0) AS share FROM i),
+c AS (SELECT *, sum(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_share FROM r)
+SELECT feature, rank, share, cum_share, CAST(min(rank) FILTER (WHERE cum_share >= 0.8) OVER () AS INTEGER) AS need80,
+       CAST(min(rank) FILTER (WHERE cum_share >= 0.9) OVER () AS INTEGER) AS need90, importance < 1 AS below_one
+FROM c
+"""
+
+# Reference SQL (DuckDB, tables as views): missing share of every column of the test-year export.
+def drop_sparse_sql(columns) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS missing_share FROM claims_current"
+        for c in columns if c != "claim_ref")
+    return f"SELECT column_name, missing_share, missing_share > 0.5 AS dropped FROM ({parts})"
+
+
+# Reference SQL (DuckDB, tables as views): correlation and regression line of measure pairs after trimming.
+PAIR_TRENDS_SQL = f"""
+WITH a AS (SELECT claim_ref, coalesce({amount_sql('amount_requested')}, 0.0) AS amount, revenue_cum, tenure_years
+           FROM {latest_sql('claims_current')}),
+p AS (SELECT * FROM a WHERE amount > 0 AND revenue_cum > 0 AND tenure_years > 0),
+l AS (SELECT quantile_cont(amount, 0.95) AS la, quantile_cont(revenue_cum, 0.95) AS lr, quantile_cont(tenure_years, 0.95) AS lt FROM p),
+t AS (SELECT p.* FROM p CROSS JOIN l WHERE amount <= la AND revenue_cum <= lr AND tenure_years <= lt)
+{" UNION ALL ".join(f"SELECT '{x}' AS x, '{y}' AS y, count(*) AS n, CASE WHEN count(*) > 10 THEN corr({y}, {x}) END AS r, "
+                    f"CASE WHEN count(*) > 10 THEN regr_slope({y}, {x}) END AS slope, "
+                    f"CASE WHEN count(*) > 10 THEN regr_intercept({y}, {x}) END AS intercept FROM t" for x, y in TREND_PAIRS)}
+"""
+
+
+# Columns of the test-year export, in order (the layout the case tool writes).
+CURRENT_EXPORT_COLUMNS = (
+    "claim_ref", "client_code", "client_name", "account_no", "qualified_on", "opened_on", "relationship_start", "family",
+    "category", "subcategory", "amount_requested", "amount_paid", "revenue_cum", "tenure_years", "est_delay_days",
+    "segment", "client_priority", "region", "network", "customer_group", "channel", "market", "person_type", "status",
+    "request_type", "private_bank", "financial", "money_transfer", "admissible", "inadmissible_reason", "branch_code",
+    "branch_name", "source_entity_code", "justified", "notes", "exported_at", "responsible_entity", "requester",
+    "atm_code", "atm_fault_code", "ut_reply_reject_reason", "ut_reply_reject_date", "ut_reject_reason",
+    "ut_reject_date", "waiver_reason", "waiver_actor",
+)
+
+DROP_SPARSE_SQL = drop_sparse_sql(CURRENT_EXPORT_COLUMNS)
