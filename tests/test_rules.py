@@ -184,3 +184,19 @@ def test_sorted_rank_splits_a_hot_value(spark):
     for t in ("FP", "FN"):
         ordered = sorted((r for r in rows if r[1] == t), key=lambda r: (-r[2], r[0]))
         assert [got[r[0]] for r in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_ks_pvalue_column_matches_the_scalar_formula(spark):
+    from claimflow.functions.stats import ks_pvalue, ks_pvalue_col
+    cases = [(0.0, 50, 60), (0.01, 4000, 3000), (0.05, 900, 1100), (0.12, 300, 200), (0.3, 40, 45), (0.9, 12, 10)]
+    df = spark.createDataFrame([(d, float(a), float(b)) for d, a, b in cases], "d double, a double, b double")
+    got = [r.p for r in df.select(ks_pvalue_col("d", "a", "b").alias("p")).collect()]
+    for (d, a, b), p in zip(cases, got):
+        assert abs(p - ks_pvalue(d, a, b)) < 1e-12
+
+
+def test_tail_functions_known_values():
+    from claimflow.functions.stats import chi2_sf, kolmogorov_sf
+    assert abs(chi2_sf(3.841458820694124, 1) - 0.05) < 1e-9
+    assert abs(chi2_sf(10.0, 5) - 0.07523524614651217) < 1e-9
+    assert abs(kolmogorov_sf(1.0) - 0.26999967167735456) < 1e-9
