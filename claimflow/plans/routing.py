@@ -191,3 +191,29 @@ SELECT CAST(q.final_decision AS INTEGER) AS final_decision, count(*) AS claims,
 FROM {QUOTA} q JOIN {latest_sql('claims_current')} c USING (claim_ref)
 GROUP BY q.final_decision
 """
+
+
+def monthly_decision_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of qualification: final decisions under the one-approval rule, blocked approvals and
+    the automation rate, to watch how much of the flow the policy automates over time.
+
+    Every scored test-year claim counts (labels are not needed); claims whose
+    qualification date is unreadable are left out.
+    """
+    df = quota_claims(spark, root).filter(F.col("day").isNotNull())
+    d = F.col("final_decision")
+    agg = df.groupBy(F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if(d == D.REJECT).alias("rejected"),
+        F.count_if(d == D.REVIEW).alias("reviewed"), F.count_if(d == D.APPROVE).alias("approved"),
+        F.count_if(F.col("blocked")).alias("blocked"))
+    return agg.withColumn("automation_rate", (F.col("rejected") + F.col("approved")) / F.col("claims")).orderBy("month")
+
+
+# Reference SQL (DuckDB, tables as views): decisions per month of qualification under the quota.
+MONTHLY_DECISION_MIX_SQL = f"""
+SELECT strftime(day, '%Y-%m') AS month, count(*) AS claims, count(*) FILTER (WHERE final_decision = 0) AS rejected,
+       count(*) FILTER (WHERE final_decision = -1) AS reviewed, count(*) FILTER (WHERE final_decision = 1) AS approved,
+       count(*) FILTER (WHERE blocked) AS blocked,
+       (count(*) FILTER (WHERE final_decision = 0) + count(*) FILTER (WHERE final_decision = 1)) / count(*) AS automation_rate
+FROM {QUOTA} WHERE day IS NOT NULL GROUP BY 1
+"""
