@@ -88,6 +88,21 @@ def first_claim_of_year(df: DataFrame, client: str = "client_code", day: str = "
                           F.when(demote, F.lit(REVIEW)).otherwise(F.col(decision)).cast("int")).drop("_kept")
 
 
+def mark_first_of_year(df: DataFrame, client: str = "client_code", day: str = "day", key: str = "claim_ref",
+                       out: str = "first_of_year") -> DataFrame:
+    """Add ``out``: whether the claim is its client's first of the calendar year (by date, then key).
+
+    NULL when the client or the date is missing.  The firsts come from a
+    top-1 per (client, year), limited per map partition before the shuffle,
+    and are joined back by ``key``.
+    """
+    eligible = F.col(client).isNotNull() & F.col(day).isNotNull()
+    firsts = _first_k(df.filter(eligible).select(key, client, F.year(day).alias("_year"), day),
+                      key, [client, "_year"], [F.col(day), F.col(key)], 1)
+    return df.join(firsts, key, "left").withColumn(
+        out, F.when(eligible, F.col("_kept").isNotNull())).drop("_kept")
+
+
 def first_claim_only(df: DataFrame, client: str = "client_code", day: str = "day",
                      prediction: str = "prediction", key: str = "claim_ref") -> DataFrame:
     """Only a client's earliest claim (missing dates last) keeps its prediction; later ones get 0.

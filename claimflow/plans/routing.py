@@ -217,3 +217,40 @@ SELECT strftime(day, '%Y-%m') AS month, count(*) AS claims, count(*) FILTER (WHE
        (count(*) FILTER (WHERE final_decision = 0) + count(*) FILTER (WHERE final_decision = 1)) / count(*) AS automation_rate
 FROM {QUOTA} WHERE day IS NOT NULL GROUP BY 1
 """
+
+
+def client_repeat_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """A client's first claim of the year against its later ones: label rate, model approvals and their
+    precision, approvals left after the one-approval rule and blocked approvals.
+
+    This is the evidence behind the rule: if later claims are justified less
+    often, limiting their automatic approval costs little.  Labelled test-year
+    claims with a client and a readable date count.
+    """
+    # a claim's place in its client's year counts every scored claim, labelled or not
+    df = D.mark_first_of_year(quota_claims(spark, root))
+    df = df.filter(F.col("first_of_year").isNotNull() & F.col("label").isNotNull())
+    y, d = F.col("label"), F.col("decision")
+    agg = df.groupBy(F.when(F.col("first_of_year"), "first").otherwise("later").alias("position")).agg(
+        F.count(F.lit(1)).alias("claims"), F.avg(y.cast("double")).alias("label_rate"),
+        F.count_if(d == D.APPROVE).alias("model_approvals"),
+        F.count_if((d == D.APPROVE) & (y == 1)).alias("_good"),
+        F.count_if(F.col("final_decision") == D.APPROVE).alias("final_approvals"),
+        F.count_if(F.col("blocked")).alias("blocked"))
+    return agg.select("position", "claims", "label_rate", "model_approvals",
+                      F.coalesce(F.try_divide(F.col("_good"), F.col("model_approvals")), F.lit(0.0)).alias(
+                          "approval_precision"), "final_approvals", "blocked").orderBy("position")
+
+
+# Reference SQL (DuckDB, tables as views): first against later claims of a client's year.
+CLIENT_REPEAT_OUTCOMES_SQL = f"""
+WITH q AS (SELECT *, row_number() OVER (PARTITION BY client_code, year(day) ORDER BY day, claim_ref) AS pos_in_year
+           FROM {QUOTA} WHERE client_code IS NOT NULL AND day IS NOT NULL),
+l AS (SELECT * FROM q WHERE label IS NOT NULL)
+SELECT CASE WHEN pos_in_year = 1 THEN 'first' ELSE 'later' END AS position, count(*) AS claims, avg(label) AS label_rate,
+       count(*) FILTER (WHERE decision = 1) AS model_approvals,
+       coalesce(count(*) FILTER (WHERE decision = 1 AND label = 1) / nullif(count(*) FILTER (WHERE decision = 1), 0), 0.0)
+           AS approval_precision,
+       count(*) FILTER (WHERE final_decision = 1) AS final_approvals, count(*) FILTER (WHERE blocked) AS blocked
+FROM l GROUP BY 1
+"""
