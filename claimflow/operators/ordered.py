@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -68,23 +70,34 @@ def cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str], by=(),
     return out.drop("_bucket", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
 
 
+# Most distinct values per group that one task may hold for an exact percentile.
+DIRECT_DISTINCT = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=(),
-                    method: str = "counts") -> DataFrame:
+                    method: str = "auto") -> DataFrame:
     """Exact quantiles with linear interpolation, one row per group.
 
-    ``method="counts"`` (the default) first counts rows per group and
-    distinct value, a map-side combined aggregate, and then runs Spark's
-    exact ``percentile`` with those counts as frequencies: a group's final
-    task holds its distinct values, never its rows.  ``method="ranks"`` is
-    for groups with unbounded distinct values: see :func:`ranked_quantiles`.
-    NULL and NaN values are ignored; a group with no value gets NULL.
+    ``method="counts"`` first counts rows per group and distinct value, a
+    map-side combined aggregate, and then runs Spark's exact ``percentile``
+    with those counts as frequencies: a group's final task holds its
+    distinct values, never its rows.  ``method="ranks"`` never gathers a
+    group in one task (see :func:`ranked_quantiles`).  ``"auto"`` counts the
+    distinct values of the largest group first and uses ``counts`` up to
+    ``DIRECT_DISTINCT`` of them, ``ranks`` above.  NULL and NaN values are
+    ignored; a group with no value gets NULL.
     """
-    if method == "ranks":
-        return ranked_quantiles(df, value_col, probs, by)
     by = _as_list(by)
     vals = df.select(*by, F.col(value_col).cast("double").alias("_v"))
     vals = vals.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    if method == "auto":
+        # the counts are written once: the size check and the percentile both read them
+        counts = materialize(counts, df.sparkSession, "quantile_counts")
+        widest = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+        method = "counts" if (widest or 0) <= DIRECT_DISTINCT else "ranks"
+    if method == "ranks":
+        return ranked_quantiles(df, value_col, probs, by)
     ps = F.array(*[F.lit(float(p)) for p in probs.values()])
     if by:
         agg = counts.groupBy(*by).agg(F.percentile("_v", ps, F.col("_n")).alias("_q"))

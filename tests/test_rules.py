@@ -106,12 +106,15 @@ def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = [float(x) for x in rng.integers(0, 50, 301)] + [None, float("nan")]
     df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(vals)], "v double, g int")
-    got = {r.g: (r.q1, r.med, r.p99) for r in exact_quantiles(df, "v", {"q1": .25, "med": .5, "p99": .99},
-                                                                      by="g").collect()}
-    for g in (0, 1):
-        xs = np.array([v for i, v in enumerate(vals) if i % 2 == g and v is not None and v == v])
-        want = np.percentile(xs, [25, 50, 99])
-        assert np.allclose(got[g], want)
+    for method in ("counts", "ranks", "auto"):
+        got = {r.g: (r.q1, r.med, r.p99) for r in exact_quantiles(
+            df, "v", {"q1": .25, "med": .5, "p99": .99}, by="g", method=method).collect()}
+        for g in (0, 1):
+            xs = np.array([v for i, v in enumerate(vals) if i % 2 == g and v is not None and v == v])
+            want = np.percentile(xs, [25, 50, 99])
+            assert np.allclose(got[g], want), method
+        whole = exact_quantiles(df, "v", {"med": .5}, method=method).first()[0]
+        assert np.isclose(whole, np.percentile([v for v in vals if v is not None and v == v], 50)), method
 
 
 def _brute_grid(rows, lows, highs, unit=169):
