@@ -50,7 +50,7 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, l
     windows = materialize(_item_windows(benchmark, length), spark, "windows")
     lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most ``length`` values
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(docs["text"]).alias("words"))
-    runs = [words.select("doc_id", "text_hash", "words", F.posexplode(_windows(F.col("words"), n)).alias("first", "hash"))
+    runs = [words.select("doc_id", "text_hash", "words", F.posexplode_outer(_windows(F.col("words"), n)).alias("first", "hash"))
             .select("doc_id", "text_hash", "first", "hash", F.lit(n).alias("length"), F.slice("words", F.col("first") + 1, n).alias("run"))
             for n in lengths] or [words.select("doc_id", "text_hash", F.lit(0).alias("first"), F.lit(0).cast("long").alias("hash"),
                                               F.lit(0).alias("length"), "words").toDF("doc_id", "text_hash", "first", "hash", "length", "run").limit(0)]

@@ -58,7 +58,7 @@ def find_notices(spark: SparkSession, docs: DataFrame, notices: DataFrame, thres
     span, least, vocabulary = wanted.agg(F.max("n_words"), F.min("need"), F.array_distinct(F.flatten(F.collect_set("words")))).first()
     known = F.array(*[F.lit(w) for w in vocabulary]).cast("array<string>")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(docs["text"]).alias("words"))
-    blocks = texts.select("doc_id", "text_hash", F.explode(_blocks(F.col("words"), span or 1)).alias("block")).select(
+    blocks = texts.select("doc_id", "text_hash", F.explode_outer(_blocks(F.col("words"), span or 1)).alias("block")).select(
         "doc_id", "text_hash", F.array_sort(F.array_intersect("block", known)).alias("block"))
     # Blocks with the same words are one: each is compared once, whatever number of documents has it.
     found = materialize(blocks.where(F.size("block") >= (least or 1)).distinct(), spark, "blocks")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import decontamination, licenses, mixing, simhash, token_codes, url_rules, vectors
+from claimflow.llm import decontamination, language_models, languages, licenses, lines, mixing, simhash, token_codes, url_rules, vectors
 from claimflow.session import table_path
 
 
@@ -18,19 +18,28 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
+#: How sources are mixed: weights in turn, words wanted as a share of all, and most copies of a document.
+MIX = {"weights": (3, 1, 2), "share": 1.5, "max_copies": 2}
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes of each document, sources weighing 3, 1 and 2 in turn."""
-    plan, _ = mixing.mix_plan(spark, _table(spark, sf_dir, "documents"), weights=(3, 1, 2), share=1.5, max_copies=2)
+    plan, _ = mixing.mix_plan(spark, _table(spark, sf_dir, "documents"), **MIX)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Place, length and checksum of each document's ids, read back from their files."""
+def tokens_read_back(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Place, length and checksum of the ids of documents, read from the files written for them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    codes = token_codes.read_codes(spark, token_codes.write_codes(spark, _table(spark, sf_dir, "documents"), tokenizer))
+    codes = token_codes.read_codes(spark, token_codes.write_codes(spark, docs, tokenizer))
     return codes.select("doc_id", "start", "n_tokens", token_codes.ids_crc32(codes["levels"]).alias("ids_crc32"))
 
 
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's ids are in the token files, and their checksum."""
+    return tokens_read_back(spark, _table(spark, sf_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     docs = _table(spark, sf_dir, "documents")
@@ -68,3 +77,31 @@ URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/"
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page may be used, judged by its URL."""
     return url_rules.judge_urls(spark, _table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def _fold(doc_id: F.Column, folds: int) -> F.Column:
+    """The fold of a document by the crc32 of its id; -1 without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(-1))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of each document, by a model that never saw fold 0 of 5."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = _fold(docs["doc_id"], 5) == 0
+    model = languages.learn_languages(spark, docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), languages.predicted_language(spark, model, docs["text"]).alias("is"))
+    return predicted.select("doc_id", "held_out", F.col("is.lang").alias("lang_pred"), "is.score")
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of each document by models that never saw fold 2 of 7."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = _fold(F.col("doc_id"), 7) == 2
+    model, counts = language_models.learn(spark, docs.where(~held_out).select("text"))
+    scores = language_models.score_texts(spark, docs, model, counts)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def distinct_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that repeat elsewhere."""
+    return lines.drop_repeated_lines(spark, _table(spark, sf_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")

@@ -67,6 +67,18 @@ def close_pairs(prints: DataFrame, max_bits: int = 3, segments: int = 2) -> Data
     return probes.join(table, ["segment", "value"]).where(near).select("a", "b")
 
 
+def _grouped(spark: SparkSession, docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """Every row's ``key`` (id and hash of the text), ``print``, group and the smallest key and id of the group."""
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")).alias("key")
+    rows = materialize(docs.select(key, fingerprints(docs["text"], shingle).alias("print")), spark, "prints")
+    nodes = materialize(rows.groupBy("print").agg(F.min("key").alias("first"), F.min("key.doc_id").alias("lowest")), spark, "prints")
+    linked = connected_components(spark, close_pairs(nodes.select("print"), max_bits)).toDF("print", "component")
+    groups = nodes.join(linked, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    named = groups.groupBy("component").agg(F.min("first").alias("first"), F.min("lowest").alias("component_id"))
+    named = materialize(groups.select("print", "component").join(named, "component"), spark, "prints")
+    return rows.join(named, "print")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``doc_id``, ``print`` and ``component_id`` for every row of ``docs``.
 
@@ -76,11 +88,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_
     ones too; a row without id takes part, and its group has a null id only when no
     member has one.  Equal fingerprints are one node, so copies make no pairs.
     """
-    rows = materialize(docs.select("doc_id", fingerprints(docs["text"], shingle).alias("print")), spark, "prints")
-    nodes = materialize(rows.groupBy("print").agg(F.min("doc_id").alias("first")), spark, "prints")
-    linked = connected_components(spark, close_pairs(nodes.select("print"), max_bits))
-    groups = nodes.join(linked.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component"))
-    lowest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = materialize(groups.join(lowest, "component").select("print", "component_id"), spark, "prints")
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    return _grouped(spark, docs, shingle, max_bits).select(F.col("key.doc_id").alias("doc_id"), "print", "component_id")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of each group of ``near_duplicates``, the one with the smallest id (null first), with the columns of ``docs``."""
+    first = _grouped(spark, docs, shingle, max_bits).where("key = first").select("key").distinct()
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct("*").alias("doc"))
+    return rows.join(first, "key").dropDuplicates(["key"]).select("doc.*")
