@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import chain, combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,13 +47,19 @@ def _read_lines(min_words: int):
     return read
 
 
-def _plain(line: Column) -> Column:
-    """A line with white space made single blanks, in lower case."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+def _word_codes(lines: Column) -> Column:
+    """Each line with every word as one character, so that edits count words."""
+    @F.pandas_udf("string")
+    def code(batch: pd.Series) -> pd.Series:
+        first, last = 0x800, 0xD800  # one 16-bit unit each
+        return pd.Series(["".join([chr(first + xxhash.xxh64_intdigest(w) % (last - first)) for w in line.encode("utf-8", "replace").lower().split()])
+                          for line in batch], dtype=str)
+
+    return code(lines)
 
 
 def similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different ``line`` hashes whose texts have an edit similarity of at least ``similarity``.
+    """Pairs of different ``line`` hashes whose words have an edit similarity of at least ``similarity``.
 
     Lines whose fingerprints share two of five parts are compared; that finds all that
     differ in three bits or fewer.  The texts come from one place where each line stands.
@@ -71,7 +78,7 @@ def similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame, simila
     places = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines.select("line", "at"), "line").select(
         "line", F.col("at.doc_id").alias("id"), F.col("at.text_hash").alias("hash"), F.col("at.place").alias("place"))
     found = docs.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")))
-    texts = materialize(found.select("line", _plain(F.split("text", "\n")[F.col("place")]).alias("plain")).dropDuplicates(["line"]), spark, "lines")
+    texts = materialize(found.select("line", _word_codes(F.split("text", "\n")[F.col("place")]).alias("codes")).dropDuplicates(["line"]), spark, "lines")
     longest = F.greatest(F.length("x"), F.length("y"))
     allowed = F.floor((1 - similarity) * longest + 1e-9)
     return (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
@@ -81,9 +88,10 @@ def similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame, simila
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """``docs`` with one occurrence left of each group of repeated lines; adds ``n_lines`` and ``n_dropped``.
 
-    Lines are compared without case and with single blanks.  Equal lines and lines with an edit similarity
-    of at least ``similarity`` are linked, and of each connected group the occurrence
-    in the smallest document id, at the first place, stays.  Lines under ``min_words``
+    Lines are compared without case and with single blanks.  Equal lines are linked, and
+    lines that differ by so few inserted, deleted or changed words that ``similarity`` of
+    the longer one is left.  Of each connected group the occurrence in the smallest document id, at
+    the first place, stays.  Lines under ``min_words``
     words stay always.  Null texts stay null; rows that repeat id and text are treated alike.
     """
     cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
