@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class WordwiseEncoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@cache
+def shared_encoder(path: str) -> WordwiseEncoder:
+    """The encoder of this worker process, which serves task after task."""
+    return WordwiseEncoder(path)
+
+
 def _before_blanks(text: str) -> list[str]:
     first, *others = text.split(" ")
     return [first, *[" " + t for t in others]]
@@ -115,7 +122,7 @@ def write_codes(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: in
     end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place, shard = WordwiseEncoder(tokenizer), 0, TaskContext.get().partitionId()
+        encoder, place, shard = shared_encoder(tokenizer), 0, TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
