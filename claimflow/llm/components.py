@@ -27,7 +27,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         edges = materialize(_hang_smaller(_hang_larger(edges)), spark, "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select("node", F.col("low").alias("component"))
+            return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
         before = state
 
 

@@ -93,8 +93,11 @@ def learn(spark: SparkSession, texts: DataFrame, frequent: int = 200_000, states
     """
     counts = word_counts(spark, texts)
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
-    model = Automaton([bytes(r["word"]) for r in top], np.array([r["n"] for r in top]), total, distinct, states)
+    # The least count of a frequent word, so that no more words than that reach the driver.
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    enough = by_count[by_count["words"].cumsum() <= frequent]["n"].min()
+    top = counts.where(F.col("n") >= int(enough)).toPandas().sort_values(["n", "word"], ascending=[False, True]) if enough == enough else counts.limit(0).toPandas()
+    model = Automaton([bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64), total, distinct, states)
     sent = spark.sparkContext.broadcast(model)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +111,7 @@ def learn(spark: SparkSession, texts: DataFrame, frequent: int = 200_000, states
         codes = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(seen[codes])], ["code", "n"])
 
-    if top:
+    if len(top):
         found = texts.mapInArrow(pairs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()  # states squared at most
         model.learn_arcs(found["code"].to_numpy(), found["n"].to_numpy())
     return model, counts
