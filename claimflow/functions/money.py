@@ -18,7 +18,7 @@ from claimflow.functions.text import WHITESPACE, strip_ws
 MISSING_WORDS = ("", "n/a", "na", "null", "none", "-")
 
 # Currency words dropped by the strict reader, with the white space around them.
-CURRENCY_PATTERN = r"(?i)" + WHITESPACE + r"*(mad|dh|eur|usd|euro|euros|dirhams?)" + WHITESPACE + r"*"
+CURRENCY_PATTERN = r"(?i)" + WHITESPACE + r"*(mad|dh|usd|eur(?:os?)?|dirhams?)" + WHITESPACE + r"*"
 
 # Currency signs dropped by the strict reader.
 CURRENCY_SIGNS = "€$£"

@@ -345,7 +345,7 @@ def compare_periods(before: DataFrame, after: DataFrame, go_f1: float = 0.70, to
     metrics = ["accuracy", "precision", "recall", "f1"]
     b = before.select(*[F.col(m).alias(f"b_{m}") for m in metrics])
     a = after.select(*[F.col(m).alias(f"a_{m}") for m in metrics])
-    both = b.crossJoin(a)
+    both = b.join(a, F.lit(True), "full")  # a period without claims has no row
     rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"b_{m}").alias("before"),
                               F.col(f"a_{m}").alias("after")) for m in metrics])
     long = both.select(F.explode(rows).alias("r"), "b_accuracy", "a_accuracy", "a_f1").select(

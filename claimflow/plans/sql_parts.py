@@ -16,7 +16,7 @@ def strip_sql(x: str) -> str:
 def amount_sql(x: str) -> str:
     """The strict money-text rule as a DuckDB expression (NULL when unreadable)."""
     t0 = strip_sql(x)
-    t1 = (f"replace(regexp_replace(regexp_replace({t0}, '(?i){WS}*(mad|dh|eur|usd|euro|euros|dirhams?){WS}*', '', 'g'),"
+    t1 = (f"replace(regexp_replace(regexp_replace({t0}, '(?i){WS}*(euros|euro|eur|usd|dirhams|dirham|dh|mad){WS}*', '', 'g'),"
           f" '[€$£]', '', 'g'), ' ', '')")
     lc = f"strpos(reverse({t1}), ',')"
     ld = f"strpos(reverse({t1}), '.')"

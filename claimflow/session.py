@@ -50,9 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running claimflow jobs")
     root = tempfile.mkdtemp(prefix="claimflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(root)  # later calls read it from there
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:

@@ -203,3 +203,18 @@ def test_tail_functions_known_values():
     assert abs(chi2_sf(3.841458820694124, 1) - 0.05) < 1e-9
     assert abs(chi2_sf(10.0, 5) - 0.07523524614651217) < 1e-9
     assert abs(kolmogorov_sf(1.0) - 0.26999967167735456) < 1e-9
+
+
+def test_amounts_in_euros(spark):
+    from claimflow.functions.money import parse_amount
+    texts = [("12,50 euros",), ("12,50 euro",), ("12,50 EUR",), ("1 234,56 dirhams",)]
+    rows = spark.createDataFrame(texts, "t string").select(parse_amount("t").alias("v")).collect()
+    assert [r.v for r in rows] == [12.5, 12.5, 12.5, 1234.56]
+
+
+def test_periods_compare_when_one_is_empty(spark):
+    from claimflow.operators.evaluation import compare_periods
+    before = spark.createDataFrame([(0.8, 0.7, 0.6, 0.65)], "accuracy double, precision double, recall double, f1 double")
+    rows = compare_periods(before, before.limit(0)).collect()
+    assert {(r.metric, r.before, r.after, r.verdict) for r in rows} == {
+        ("accuracy", 0.8, None, "no-go"), ("precision", 0.7, None, "no-go"), ("recall", 0.6, None, "no-go"), ("f1", 0.65, None, "no-go")}
