@@ -15,6 +15,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: ASCII characters other than digits and letters.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: Most benchmark windows that are broadcast, at some 200 bytes each.
+BROADCAST_WINDOWS = 500_000
+
 
 def plain_words(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; none for null."""
@@ -29,13 +32,13 @@ def _windows(words: Column, length: Column | int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
-    """One row per distinct window: its hash, its words and the items that hold it."""
+    """One row per distinct window: its hash, its words and the items that hold it (``holders`` is their hash)."""
     items = benchmark.select("item_id", plain_words(benchmark["text"]).alias("words")).where(F.size("words") > 0)
     items = items.withColumn("length", F.least(F.size("words"), F.lit(length)))
     cut = items.select("item_id", "length", F.explode(F.transform(
         F.sequence(F.lit(1), F.size("words") - F.col("length") + 1), lambda at: F.slice("words", at, F.col("length")))).alias("window"))
-    return cut.groupBy("window", "length").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")).withColumn(
-        "hash", F.xxhash64("window"))
+    return cut.groupBy("window", "length").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")).withColumns(
+        {"hash": F.xxhash64("window"), "holders": F.xxhash64("items")})
 
 
 def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -44,8 +47,8 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, l
     A window is ``length`` consecutive words of an item; an item of fewer words is one
     window, an item without words has none.  ``spans`` are the merged runs of hit words
     (``first`` and ``end``, words counted from 0).  Rows that repeat both id and text
-    give one row; nulls in ids are values like others.  The benchmark is written first, so
-    Spark knows its size and broadcasts it only when it is small.
+    give one row; nulls in ids are values like others.  Up to ``BROADCAST_WINDOWS`` distinct windows are sent to
+    all tasks, so that texts stay where they are; more are joined by shuffling.
     """
     windows = materialize(_item_windows(benchmark, length), spark, "windows")
     lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most ``length`` values
@@ -57,13 +60,20 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, l
     found = runs[0]
     for more in runs[1:]:
         found = found.unionByName(more)
-    hits = found.join(windows, ["hash", "length"]).where(F.col("run") == F.col("window"))
-    span = F.struct("first", (F.col("first") + F.col("length")).alias("end"))
-    by_doc = hits.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("spans"), F.collect_set("items").alias("items"))
-    return by_doc.select("doc_id", "text_hash", F.sort_array(F.array_distinct(F.flatten("items"))).alias("items"), _merged("spans").alias("spans"))
-
-
-def _merged(spans: str) -> Column:
+    table = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
+    hits = found.join(table, ["hash", "length"]).where(F.col("run") == F.col("window"))
+    hits = hits.select("doc_id", "text_hash", F.struct("first", (F.col("first") + F.col("length")).alias("end")).alias("span"), "holders")
+    # A hit carries one number for all items that hold its window; each combination of them is looked up once.
+    by_doc = materialize(hits.groupBy("doc_id", "text_hash").agg(
+        _merged(F.sort_array(F.collect_set("span"))).alias("spans"), F.sort_array(F.collect_set("holders")).alias("held")), spark, "hits")
+    holders = windows.select("holders", "items").dropDuplicates(["holders"])
+    items = (by_doc.select("held").distinct().select("held", F.explode("held").alias("holders")).join(holders, "holders")
+             .select("held", F.explode("items").alias("item")).groupBy("held").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    known = F.coalesce("items", F.array().cast("array<string>")).alias("items")  # an item without id has windows too
+    return by_doc.join(items, "held", "left").select("doc_id", "text_hash", known, "spans")
+
+
+def _merged(spans: Column) -> Column:
     """Sorted spans with those that overlap or touch made one."""
     def add(done: Column, span: Column) -> Column:
         last = F.element_at(done, -1)
