@@ -19,16 +19,26 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BROADCAST_WINDOWS = 500_000
 
 
+def raw_words(text: Column) -> Column:
+    """The words of a text as they are written; none for null."""
+    return F.coalesce(F.array_remove(F.split(text, BETWEEN), ""), F.array().cast("array<string>"))
+
+
 def plain_words(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; none for null."""
-    found = F.split(F.translate(text, UPPER, LOWER), BETWEEN)
-    return F.coalesce(F.filter(found, lambda w: w != ""), F.array().cast("array<string>"))
+    return raw_words(F.translate(text, UPPER, LOWER))
+
 
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
-def _windows(words: Column, length: Column | int) -> Column:
-    """The hash of every run of ``length`` words."""
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, length)))
+
+def _window_hash(hashes: Column, first: Column, length: int) -> Column:
+    """The hash of the words from ``first`` on, by their hashes; null where fewer than ``length`` are left.
+
+    It equals the hash of an array of these hashes, but needs no array for each window.
+    """
+    return F.when(first + length <= F.size(hashes), F.xxhash64(*[F.get(hashes, first + i) for i in range(length)]))
 
 
 def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
@@ -38,7 +48,7 @@ def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     cut = items.select("item_id", "length", F.explode(F.transform(
         F.sequence(F.lit(1), F.size("words") - F.col("length") + 1), lambda at: F.slice("words", at, F.col("length")))).alias("window"))
     return cut.groupBy("window", "length").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")).withColumns(
-        {"hash": F.xxhash64("window"), "holders": F.xxhash64("items")})
+        {"hash": F.xxhash64(_word_hashes(F.col("window"))), "holders": F.xxhash64("items")})
 
 
 def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -53,15 +63,14 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, l
     windows = materialize(_item_windows(benchmark, length), spark, "windows")
     lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most ``length`` values
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(docs["text"]).alias("words"))
-    runs = [words.select("doc_id", "text_hash", "words", F.posexplode_outer(_windows(F.col("words"), n)).alias("first", "hash"))
-            .select("doc_id", "text_hash", "first", "hash", F.lit(n).alias("length"), F.slice("words", F.col("first") + 1, n).alias("run"))
-            for n in lengths] or [words.select("doc_id", "text_hash", F.lit(0).alias("first"), F.lit(0).cast("long").alias("hash"),
-                                              F.lit(0).alias("length"), "words").toDF("doc_id", "text_hash", "first", "hash", "length", "run").limit(0)]
-    found = runs[0]
-    for more in runs[1:]:
-        found = found.unionByName(more)
+    places = words.withColumn("hashes", _word_hashes(F.col("words"))).select("*", F.posexplode_outer("hashes").alias("first", "word_hash"))
+    for_lengths = [F.struct(F.lit(n).alias("length"), _window_hash(F.col("hashes"), F.col("first"), n).alias("hash")) for n in lengths]
+    # Without any item one short length stands in; nothing matches it.
+    runs = places.select("*", F.inline(F.array(*for_lengths or [F.struct(F.lit(1).alias("length"), F.col("word_hash").alias("hash"))])))
+    found = runs.select("doc_id", "text_hash", "first", "hash", "length", F.slice("words", F.col("first") + 1, F.col("length")).alias("run"))
     table = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
-    hits = found.join(table, ["hash", "length"]).where(F.col("run") == F.col("window"))
+    # Two comparisons, as an equality would become a second join key and the words of every window would be built for it.
+    hits = found.join(table.drop("length"), "hash").where((F.col("run") <= F.col("window")) & (F.col("run") >= F.col("window")))
     hits = hits.select("doc_id", "text_hash", F.struct("first", (F.col("first") + F.col("length")).alias("end")).alias("span"), "holders")
     # A hit carries one number for all items that hold its window; each combination of them is looked up once.
     by_doc = materialize(hits.groupBy("doc_id", "text_hash").agg(

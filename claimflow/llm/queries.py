@@ -46,7 +46,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     hits = decontamination.benchmark_hits(spark, docs, _table(spark, sf_dir, "benchmark"))
     hits = hits.select(F.col("doc_id").alias("id"), "text_hash", "items",
                        F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["first"]).cast("long").alias("hit"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.size(decontamination.plain_words(docs["text"])).cast("long").alias("n_words"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.size(decontamination.raw_words(docs["text"])).cast("long").alias("n_words"))
     joined = rows.join(hits, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
     n_hit = F.coalesce("hit", F.lit(0).cast("long"))
     return joined.select(
