@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +46,20 @@ def model_input(df: DataFrame, amount: str = "amount_requested", key: str = "cla
 
 def feature_stages(measures: Sequence[str] = MODEL_MEASURES, categories: Sequence[str] = MODEL_CATEGORIES,
                    impute: Sequence[str] | None = None) -> list:
-    """Indexers, a median imputer and the assembler; the feature order is measures then categories."""
+    """Indexers, a median imputer and the assembler; the feature order is measures then categories.
+
+    The trees split category codes as ordered numbers, so a category may have any number of values.
+    """
     impute = [c for c in (impute if impute is not None else measures)]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
               for c in categories]
+    if categories:
+        # A computed column loses the indexer's list of values, which would have to fit into maxBins.
+        codes = ", ".join(f"`{c}_idx` + 0D AS `{c}_code_idx`" for c in categories)
+        stages.append(SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__"))
     if impute:
         stages.append(Imputer(inputCols=list(impute), outputCols=[f"{c}_imp" for c in impute], strategy="median"))
-    inputs = [f"{c}_imp" if c in impute else c for c in measures] + [f"{c}_idx" for c in categories]
+    inputs = [f"{c}_imp" if c in impute else c for c in measures] + [f"{c}_code_idx" for c in categories]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     return stages
 

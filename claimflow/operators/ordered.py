@@ -49,6 +49,8 @@ def cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str], by=(),
     fracs = [i / buckets for i in range(1, buckets)]
     splits = base.groupBy(*by).agg(
         F.percentile_approx(key, F.array(*[F.lit(f) for f in fracs]), F.lit(10000)).alias("_splits"))
+    # Written once: rows and offsets must see the same splits, and Spark knows the size of a written table.
+    splits = materialize(splits, df.sparkSession, "splits")
     if by:
         tagged = join_on(base, splits, by)
     else:
@@ -193,7 +195,8 @@ def sorted_rank(df: DataFrame, by, order: Sequence, out: str = "rank", partition
     by = _as_list(by)
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
-    parted = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # Written once: both branches below must see the same partition numbers.
+    parted = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()), df.sparkSession, "ranges")
     inner = Window.partitionBy("_pid", *by).orderBy(*order)
     parted = parted.withColumn("_in", F.row_number().over(inner))
     sizes = parted.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_sz"))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import evaluation as E
@@ -184,6 +186,46 @@ def calibrate(spark: SparkSession, root: str) -> DataFrame:
     return out.select("claim_ref", "raw_score", "calibrated")
 
 
+def _margin(score: str) -> Column:
+    """The log-odds of a score, finite for scores of 0 and 1 too."""
+    p = F.least(F.greatest(F.col(score), F.lit(1e-12)), F.lit(1 - 1e-12))
+    return F.log(p / (1 - p))
+
+
+def calibrate_sigmoid(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test-year claims with the fold-averaged raw and sigmoid-calibrated boosted scores.
+
+    Each fold's model learns from the other folds, and a curve
+    ``1 / (1 + exp(-(a m + b)))`` over its margin ``m`` is fitted to the fold itself.
+    It has two parameters, so it suits histories too small for isotonic steps.  The
+    curves and a report of the Brier score and calibration error, raw and
+    calibrated, are written below ``out``.
+    """
+    out = out or work_path(spark, "sigmoid", fresh=True)
+    data = history_with_folds(spark, root)
+
+    def curve(k: int) -> tuple:
+        model, held = L.fit_score(L.classifier_pipeline(L.boosted(SEED)), data.filter(F.col("fold") != k),
+                                  data.filter(F.col("fold") == k))
+        margins = L.with_label(held).select("label_d", array_to_vector(F.array(_margin("score"))).alias("margin"))
+        fit = LogisticRegression(featuresCol="margin", labelCol="label_d").fit(margins)
+        return model, float(fit.coefficients[0]), float(fit.intercept)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        curves = list(pool.map(curve, range(FOLDS)))
+    spark.createDataFrame([(k, a, b) for k, (_, a, b) in enumerate(curves)], "fold int, a double, b double").write.parquet(f"{out}/curves")
+    scored = labelled_test(spark, root)
+    for k, (model, a, b) in enumerate(curves):
+        scored = L.positive_score(model.transform(scored), f"_raw{k}").withColumn(
+            f"_cal{k}", 1 / (1 + F.exp(-(a * _margin(f"_raw{k}") + b))))
+    means = {name: sum(F.col(f"{part}{k}") for k in range(FOLDS)) / FOLDS for name, part in (("raw_score", "_raw"), ("calibrated", "_cal"))}
+    scored = materialize(scored.select("claim_ref", "label", *[m.alias(n) for n, m in means.items()]), spark, "sigmoid")
+    report = E.calibration_error(scored, "raw_score").withColumn("scores", F.lit("raw")).unionByName(
+        E.calibration_error(scored, "calibrated").withColumn("scores", F.lit("calibrated")))
+    report.write.parquet(f"{out}/report")
+    return scored.select("claim_ref", "raw_score", "calibrated")
+
+
 def native_importance(spark: SparkSession, root: str) -> DataFrame:
     """Feature importances of a 100-tree, depth-10 forest fitted on labelled history."""
     train = materialize(labelled_history(spark, root), spark, "train")

@@ -26,12 +26,10 @@ from claimflow.operators.encoders import FrequencyEncoder, OrdinalEncoder
 from claimflow.operators.metrics import accuracy, confusion_aggs, f1, precision, ratio, recall
 from claimflow.plans import drift as R
 from claimflow.plans.modeling import SEED, calibrated_scores, history_with_folds, labelled_test, out_of_fold_scores
+from claimflow.plans.reports import KPI_TARGETS
 from claimflow.session import materialize, work_path
 from claimflow.sources.tables import current_claims, history_claims
 
-# Targets of the KPI scorecard.
-KPI_TARGETS = {"accuracy": 0.90, "weighted_f1": 0.95, "reject_precision": 0.97, "approve_precision": 0.95,
-               "reject_recall": 0.90, "approve_recall": 0.90, "auc": 0.98}
 # Columns never used as features: the label, amounts known only after the decision, and export metadata.
 NOT_FEATURES = ("justified", "amount_paid", "exported_at", "inadmissible_reason", "notes", "client_name")
 
