@@ -43,11 +43,13 @@ def histogram(df: DataFrame, value: str, bins: int = 20, by: str = "label", miss
     """Equal-width counts of positive ``value`` per ``by`` group, every bin listed, last bin closed.
 
     The edges span the minimum and maximum over all groups; when they are
-    equal every value falls in bin 1.
+    equal every value falls in bin 1.  A group without positive values has
+    empty bins.
     """
     spark = df.sparkSession
     v = F.col(value).cast("double")
-    pos = df.select(F.coalesce(F.col(by).cast("string"), F.lit(missing)).alias("grp"), v.alias("v")).filter(
+    group = F.coalesce(F.col(by).cast("string"), F.lit(missing)).alias("grp")
+    pos = df.select(group, v.alias("v")).filter(
         F.col("v").isNotNull() & ~F.isnan("v") & (F.col("v") > 0) & (F.col("v") != F.lit(float("inf"))))
     edges = pos.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn(
         "w", (F.col("hi") - F.col("lo")) / bins)
@@ -56,7 +58,7 @@ def histogram(df: DataFrame, value: str, bins: int = 20, by: str = "label", miss
     counts = pos.crossJoin(F.broadcast(edges)).select("grp", cell.alias("bin")).groupBy("grp", "bin").agg(
         F.count(F.lit(1)).alias("count"))
     numbers = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    grid = pos.select("grp").distinct().crossJoin(F.broadcast(numbers)).crossJoin(F.broadcast(edges))
+    grid = df.select(group).distinct().crossJoin(F.broadcast(numbers)).crossJoin(F.broadcast(edges))
     out = grid.join(counts, ["grp", "bin"], "left")
     return out.select(
         F.col("grp").alias(by), "bin", (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),

@@ -41,13 +41,14 @@ def _metrics_row(df: DataFrame, pred: str = "prediction", label: str = "label")
 
 
 def _coded_frames(spark: SparkSession, root: str, encoder_cls, cols, suffix: str, **fit_kw):
+    """The labelled training year and the whole test year with coded categories, and the feature names."""
     hist = history_claims(spark, root)
     test = current_claims(spark, root)
 
     def base(df):
         return L.model_input(df).join(df.select("claim_ref", *[F.col(c).alias(f"_raw_{c}") for c in cols]),
                                       "claim_ref")
-    h, t = base(hist).filter(F.col("label").isNotNull()), base(test).filter(F.col("label").isNotNull())
+    h, t = base(hist).filter(F.col("label").isNotNull()), base(test)
     raw_cols = [f"_raw_{c}" for c in cols]
     enc = encoder_cls.fit(h, raw_cols, **fit_kw).frozen(spark, work_path(spark, "encoders", fresh=True))
     features = [*L.MODEL_MEASURES, *[f"{c}_{suffix}" for c in raw_cols]]
@@ -81,7 +82,8 @@ def production_run(spark: SparkSession, root: str) -> DataFrame:
     scored = L.positive_score(model.transform(test))
     claims = current_claims(spark, root).select("claim_ref", "client_code", parse_day("qualified_on").alias("day"))
     scored = scored.join(claims, "claim_ref").withColumn("prediction", D.cut("score"))
-    ruled = D.first_claim_only(scored)
+    # The rule sees all claims, so an unlabelled first claim still blocks a client's later ones.
+    ruled = D.first_claim_only(scored).filter(F.col("label").isNotNull())
     out = None
     for name, col in (("model", "prediction"), ("first_claim_only", "final_prediction")):
         agg = ruled.agg(F.count(F.lit(1)).alias("claims"), *confusion_aggs(col, "label"))
@@ -99,7 +101,7 @@ def model_comparison_v1(spark: SparkSession, root: str) -> DataFrame:
     train, test, features = _coded_frames(spark, root, FrequencyEncoder, cols, "freq")
     train = materialize(train, spark, "v1_train")
     amounts = current_claims(spark, root).select("claim_ref", amount_or_zero("amount_requested").alias("_amount"))
-    test = materialize(test.join(amounts, "claim_ref"), spark, "v1_test")
+    test = materialize(test.filter(F.col("label").isNotNull()).join(amounts, "claim_ref"), spark, "v1_test")
     models = {"boosted": L.boosted(SEED), "forest": L.forest(SEED),
               "logistic": LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=50)}
     rows = None

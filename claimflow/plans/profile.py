@@ -115,15 +115,15 @@ FROM g QUALIFY rank <= 10
 
 # Reference SQL (DuckDB, tables as views): twenty equal-width bins of positive amounts per label.
 HISTOGRAM_SQL = f"""
-WITH p AS (SELECT coalesce(CAST(justified AS VARCHAR), 'none') AS label, amount
-           FROM (SELECT justified, {amount_sql('amount_requested')} AS amount FROM {latest_sql('claims_current')})
-           WHERE amount IS NOT NULL AND amount > 0 AND isfinite(amount)),
+WITH c AS (SELECT coalesce(CAST(justified AS VARCHAR), 'none') AS label, {amount_sql('amount_requested')} AS amount
+           FROM {latest_sql('claims_current')}),
+p AS (SELECT label, amount FROM c WHERE amount IS NOT NULL AND amount > 0 AND isfinite(amount)),
 e AS (SELECT min(amount) AS lo, max(amount) AS hi, (max(amount) - min(amount)) / 20 AS w FROM p),
 b AS (SELECT label, CASE WHEN e.w = 0 THEN 1 ELSE least(floor((amount - e.lo) / e.w) + 1, 20) END AS bin FROM p, e),
 bins AS (SELECT range + 1 AS bin FROM range(20))
 SELECT l.label, CAST(bins.bin AS INTEGER) AS bin, e.lo + (bins.bin - 1) * e.w AS lower, e.lo + bins.bin * e.w AS upper,
        CAST(count(b.label) AS BIGINT) AS count
-FROM (SELECT DISTINCT label FROM p) l CROSS JOIN bins CROSS JOIN e
+FROM (SELECT DISTINCT label FROM c) l CROSS JOIN bins CROSS JOIN e
 LEFT JOIN b ON b.label = l.label AND b.bin = bins.bin
 GROUP BY l.label, bins.bin, e.lo, e.w
 """

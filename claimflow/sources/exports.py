@@ -85,26 +85,26 @@ def validation_checks() -> dict[str, "F.Column"]:
 def validate_export(df: DataFrame, table_name: str, quarantine_path: str | None = None) -> DataFrame:
     """Rows failing each check, plus exact duplicate rows, in one pass over the export.
 
-    Duplicates are rows identical to an earlier one in every column: their
-    number is the row count less the distinct row count, found by grouping
-    on all columns (so a hot duplicate is counted map-side).  With
-    ``quarantine_path`` the failing rows are written there with the names of
-    the checks they fail.
+    Duplicates are rows identical to an earlier one in every column.  Identical
+    rows are counted first (map-side, so a hot duplicate costs nothing) and each
+    different row is checked once.  With ``quarantine_path`` every different row
+    that fails is written there once, with the names of the checks it fails
+    (``failed_checks``) and how often it stands in the export (``times_seen``).
     """
     checks = validation_checks()
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(cond).alias(name) for name, cond in checks.items()])
-    dup = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.sum(F.col("_n") - 1).alias("duplicate_row"))
-    one = counts.crossJoin(dup)
+    seen = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("times_seen"))
+    one = seen.agg(F.coalesce(F.sum("times_seen"), F.lit(0)).alias("_rows"),
+                   *[F.sum(F.when(cond, F.col("times_seen"))).alias(name) for name, cond in checks.items()],
+                   F.sum(F.col("times_seen") - 1).alias("duplicate_row"))
     names = [*checks, "duplicate_row"]
     rows = one.select(F.inline(F.array(*[
         F.struct(F.lit(table_name).alias("table_name"), F.lit(n).alias("check_name"),
                  F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("failing"),
                  F.col("_rows").cast("bigint").alias("rows")) for n in names])))
     if quarantine_path is not None:
-        failed = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks.items()]), lambda x: x.isNotNull())
-        bad = df.withColumn("failed_checks", failed).filter(F.size("failed_checks") > 0)
+        repeated = {"duplicate_row": F.col("times_seen") > 1}
+        failed = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in (checks | repeated).items()]), lambda x: x.isNotNull())
+        bad = seen.withColumn("failed_checks", failed).filter(F.size("failed_checks") > 0)
         bad.write.mode("overwrite").parquet(quarantine_path)
     return rows
 
@@ -156,8 +156,9 @@ class VersionedTable:
             return self.create(updates)
         current = self.read(v)
         cols = current.columns
-        merged = latest_per_key(current.unionByName(updates.select(*cols)), self.key, self.order)
-        return self._write(merged, v + 1)
+        both = current.withColumn("_stored", F.lit(1)).unionByName(updates.select(*cols, F.lit(0).alias("_stored")))
+        merged = latest_per_key(both, self.key, [self.order, "_stored"])  # of equal times the stored row stays
+        return self._write(merged.drop("_stored"), v + 1)
 
     def _write(self, df: DataFrame, v: int) -> int:
         df.write.mode("overwrite").parquet(f"{self.path}/v={v:05d}")
