@@ -31,8 +31,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` names it.
+
+    Each step of the readers names the text before it several times; written out, the
+    expression grows so large that Spark can't compile it.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def _read_number(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return _once(text, lambda t: F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
 
 
 def parse_amount(c) -> Column:
@@ -46,6 +55,13 @@ def parse_amount(c) -> Column:
     t = F.regexp_replace(t, CURRENCY_PATTERN, "")
     t = F.translate(t, CURRENCY_SIGNS, "")
     t = F.replace(t, F.lit(" "), F.lit(""))
+    digits = F.regexp_replace(_once(t, _plain_decimal), r"[^0-9.\-]", "")
+    missing = raw.isNull() | F.lower(strip_ws(raw)).isin(list(MISSING_WORDS))
+    return F.when(missing, F.lit(None).cast("double")).otherwise(_read_number(digits))
+
+
+def _plain_decimal(t: Column) -> Column:
+    """An amount without thousands separators and with '.' before its decimals."""
     rev = F.reverse(t)
     last_comma_from_end = F.instr(rev, ",")
     last_dot_from_end = F.instr(rev, ".")
@@ -54,16 +70,13 @@ def parse_amount(c) -> Column:
     comma_is_decimal = last_comma_from_end < last_dot_from_end
     no_dots = F.replace(t, F.lit("."), F.lit(""))
     no_commas = F.replace(t, F.lit(","), F.lit(""))
-    decided = (
+    return (
         F.when(has_comma & has_dot,
                F.when(comma_is_decimal, F.replace(no_dots, F.lit(","), F.lit("."))).otherwise(no_commas))
         .when(has_comma,
               F.when(t.rlike(r",[0-9]{2}$"), F.replace(t, F.lit(","), F.lit("."))).otherwise(no_commas))
         .otherwise(t)
     )
-    digits = F.regexp_replace(decided, r"[^0-9.\-]", "")
-    missing = raw.isNull() | F.lower(strip_ws(raw)).isin(list(MISSING_WORDS))
-    return F.when(missing, F.lit(None).cast("double")).otherwise(_read_number(digits))
 
 
 def parse_amount_or_zero(c) -> Column:
@@ -76,9 +89,8 @@ def parse_amount_or_zero(c) -> Column:
     # letters and signs go; digits, white space, '.', ',', '-' and '+' stay
     t = F.regexp_replace(t, r"[^0-9.,\-+" + WHITESPACE[1:-1] + "]", "")
     t = F.replace(t, F.lit(" "), F.lit(""))
-    european = t.rlike(r",[0-9]{2}$")
-    t = F.when(european, F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit(".")))\
-        .otherwise(F.replace(t, F.lit(","), F.lit("")))
+    t = _once(t, lambda t: F.when(t.rlike(r",[0-9]{2}$"), F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit(".")))
+              .otherwise(F.replace(t, F.lit(","), F.lit(""))))
     t = strip_ws(t)
     return F.coalesce(_read_number(t), F.lit(0.0))
 
