@@ -189,14 +189,45 @@ def test_one_of_each_group_of_lines_stays(spark, odd_docs, no_docs):
     text = "one two three four five six seven eight nine ten " * 4
     docs = spark.createDataFrame([(1, f"{text}\nshort line"), (2, f"a b\n{text.replace('nine', 'NINE')}"), (3, text.replace("two", "too", 1)), (4, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in lines.drop_repeated_lines(spark, docs).collect()}
-    assert [found[i].n_dropped for i in (1, 2)] == [0, 1]
-    assert (found[2].text, found[4].text) == ("a b", None)
+    assert [found[i].n_dropped for i in (1, 2, 3)] == [0, 1, 1]
+    assert (found[2].text, found[3].text, found[4].text) == ("a b", "", None)
     odd = lines.drop_repeated_lines(spark, odd_docs)
     assert odd.count() == odd_docs.count()
     assert odd.where("text like '%shared line%'").count() == 1
     assert lines.drop_repeated_lines(spark, no_docs).count() == 0
 
 
+def test_all_lines_of_enough_similarity_are_linked(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(60):
+        line = [f"w{x}" for x in rng.integers(0, 300, rng.integers(5, 40))]
+        rows.append(line)
+        for share in (0.1, 0.2, 0.25):
+            near = list(line)
+            for at in rng.choice(len(line), int(share * len(line)), replace=False):
+                near[at:at + 1] = [[], ["new"], [near[at] if at < len(near) else "end", "more"]][rng.integers(3)]
+            rows.append(near)
+
+    def edits(a, b):
+        last = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            now = [i]
+            for j, y in enumerate(b, 1):
+                now.append(min(last[j] + 1, now[-1] + 1, last[j - 1] + (x != y)))
+            last = now
+        return last[-1]
+
+    group = list(range(len(rows)))
+    for j, b in enumerate(rows):
+        for i, a in enumerate(rows[:j]):
+            if min(len(a), len(b)) >= 5 and (a == b or edits(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9):
+                group = [group[i] if g == group[j] else g for g in group]
+    expected = {i for i in range(len(rows)) if len(rows[i]) < 5 or group.index(group[i]) == i}
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id for r in lines.drop_repeated_lines(spark, docs).where("n_dropped = 0").collect()} == expected
+
+
 def test_urls_are_judged_by_the_longest_rule_and_by_mined_ones(spark):
     urls = [None, "no scheme", "http://A.Net/x", "http://example.net/en/1", "http://net", "http://badnet/x", "https://s.example.net?x=/en/"]
     urls += [f"http://h{i}.net/casino/{i}" for i in range(20)] + ["http://z.org/casino/7", "http://z.org/news/7"]
