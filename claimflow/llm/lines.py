@@ -27,20 +27,20 @@ def _word_hashes(lines: list[list[bytes]]) -> pa.Array:
 
 
 def _read_lines(min_words: int):
-    """Lines of at least ``min_words`` words: their document, place, hash and the hashes of their words."""
+    """Lines with words: their document, place, hash and, from ``min_words`` words on, the hashes of these."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 part = batch.slice(at, 250)
                 found = [(row, place, words) for row, text in enumerate(part.column(2).cast(pa.large_binary()).to_pylist())
-                         for place, line in enumerate((text or b"").lower().split(b"\n")) if len(words := line.split()) >= min_words]
+                         for place, line in enumerate((text or b"").lower().split(b"\n")) if (words := line.split())]
                 if not found:
                     continue
                 rows = pa.array([f[0] for f in found])
                 joined = [b" ".join(f[2]) for f in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(pa.int64()).take(rows), part.column(1).take(rows), pa.array([f[1] for f in found], pa.int32()),
-                     pa.array(np.array([xxhash.xxh64_intdigest(j) for j in joined], "<u8").view("<i8")), _word_hashes([f[2] for f in found])],
+                     pa.array(np.array([xxhash.xxh64_intdigest(j) for j in joined], "<u8").view("<i8")), _word_hashes([f[2] if len(f[2]) >= min_words else [] for f in found])],
                     ["doc_id", "text_hash", "place", "line", "words"])
 
     return read
@@ -61,9 +61,9 @@ def _usual(lines: DataFrame) -> np.ndarray:
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(seen[at])], ["at", "n"])
 
-    found = lines.select("words").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    found = lines.select("words").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     usual = np.zeros(COUNTERS, np.uint32)
-    usual[found["at"].to_numpy(np.int64)] = np.minimum(found["n"].to_numpy(np.int64), 2**32 - 1)
+    usual[found["at"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**32 - 1)
     return usual
 
 
@@ -147,13 +147,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float
     lines that differ by so few inserted, deleted or changed words that ``similarity`` of
     the longer one is left.  Of each connected group the occurrence in the smallest document id, at
     the first place, stays.  Lines under ``min_words``
-    words stay always.  Null texts stay null; rows that repeat id and text are treated alike.
+    words are linked to equal ones only, and lines without words stay always.  Null texts stay null; rows that repeat id and text are treated alike.
     """
     cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = materialize(cut.mapInArrow(_read_lines(min_words), "doc_id long, text_hash long, place int, line long, words binary"), spark, "lines")
     at = F.struct("doc_id", "text_hash", "place")
     lines = materialize(found.groupBy("line").agg(F.min(at).alias("at"), F.count("*").alias("n"), F.first("words").alias("words")), spark, "lines")
-    linked = connected_components(spark, similar_lines(spark, lines, similarity)).toDF("line", "component")
+    linked = connected_components(spark, similar_lines(spark, lines.where("length(words) > 0"), similarity)).toDF("line", "component")
     groups = lines.select("line", "at", "n").join(linked, "line", "left").where("n > 1 or component is not null")
     groups = groups.select("line", "at", F.coalesce("component", "line").alias("component"))
     keep = groups.groupBy("component").agg(F.min("at").alias("keep"))

@@ -197,6 +197,20 @@ def test_one_of_each_group_of_lines_stays(spark, odd_docs, no_docs):
     assert lines.drop_repeated_lines(spark, no_docs).count() == 0
 
 
+def test_short_lines_are_dropped_when_equal_only(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nhome"), (2, "all  rights reserved.\n\nHome"), (3, "no rights reserved.\n \nhome page")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark, docs).collect()}
+    assert found == {1: "All rights reserved.\n\nhome", 2: "", 3: "no rights reserved.\n \nhome page"}
+
+
+def test_near_copies_among_reordered_lines_are_linked(spark):
+    words = [f"w{i}" for i in range(20)]
+    rng = np.random.default_rng(6)
+    rows = [words, [*words[:18], "w19", "w18"], *[rng.permutation(words).tolist() for _ in range(8)]]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    assert [r.doc_id for r in lines.drop_repeated_lines(spark, docs).where("n_dropped > 0").collect()] == [1]
+
+
 def test_all_lines_of_enough_similarity_are_linked(spark):
     rng = np.random.default_rng(4)
     rows = []
