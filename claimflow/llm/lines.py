@@ -88,9 +88,10 @@ def rare_words(spark: SparkSession, lines: DataFrame, similarity: float) -> Data
                 sketch = np.packbits(odd.astype(np.uint8), axis=1).view("<i8")
                 order = np.lexsort((sent.value[words % COUNTERS].astype(np.uint64) << np.uint64(32) | words, row))
                 words = words[order]
+                shared = sent.value[words % COUNTERS] > 1  # others stand in one line only
                 rank = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 new = np.append(True, words[1:] != words[:-1])[:len(words)] | (rank == 0)
-                kept = np.flatnonzero(new & (rank <= _allowed(sizes, similarity)[row]))
+                kept = np.flatnonzero(new & shared & (rank <= _allowed(sizes, similarity)[row]))
                 of = row[kept]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words[kept].view("<i4")), part.column(0).take(pa.array(of)), pa.array(sizes[of].astype(np.int32)),
@@ -116,15 +117,15 @@ def similar_lines(spark: SparkSession, lines: DataFrame, similarity: float) -> D
     line of the word; then all that are not linked yet.  So a large family of near
     copies is linked without comparing all its pairs.
     """
-    rare = materialize(rare_words(spark, lines, similarity), spark, "lines")
-    shared = materialize(rare.join(rare.groupBy("word").count().where("count > 1").select("word"), "word"), spark, "lines")
+    shared = materialize(rare_words(spark, lines, similarity), spark, "lines")
     allowed = _allowed(F.greatest("a.size", "b.size"), similarity)
     changed = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("low", "high"))
     close = (F.abs(F.col("a.size") - F.col("b.size")) <= allowed) & (changed <= 2 * allowed)
-    texts = materialize(lines.join(shared.select("line").distinct(), "line").select("line", _word_codes(F.col("words")).alias("codes")), spark, "lines")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct()
+        pairs = materialize(pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct(), spark, "lines")
+        met = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+        texts = materialize(lines.join(met, "line").select("line", _word_codes(F.col("words")).alias("codes")), spark, "lines")
         both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
         edits = F.levenshtein("x", "y")
         return materialize(both.where(edits <= _allowed(F.greatest(F.length("x"), F.length("y")), similarity)).select("a", "b"), spark, "lines")
