@@ -97,8 +97,8 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of each document by models that never saw fold 2 of 7."""
     docs = _table(spark, sf_dir, "documents")
     held_out = _fold(F.col("doc_id"), 7) == 2
-    model, counts = language_models.learn(spark, docs.where(~held_out).select("text"))
-    scores = language_models.score_texts(spark, docs, model, counts)
+    model, counts, arcs = language_models.learn(spark, docs.where(~held_out).select("text"))
+    scores = language_models.score_texts(spark, docs, model, counts, arcs)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

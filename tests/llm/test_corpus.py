@@ -170,19 +170,27 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
 
 
 def test_scores_equal_their_formula(spark, odd_docs, no_docs):
-    model, counts = language_models.learn(spark, odd_docs.where("doc_id < 150").select("text"), frequent=8, states=4)
+    model, counts, arcs = language_models.learn(spark, odd_docs.where("doc_id < 150").select("text"), frequent=8, states=4)
     tokens = lambda text: [*(text or "").encode().lower().split(), b""]
     seen = Counter(t for d in odd_docs.collect() if d.doc_id is not None and d.doc_id < 150 for t in tokens(d.text))
     room = sum(seen.values()) + len(seen) + 1
     expected = Counter((d.doc_id, len(t := tokens(d.text)), sum(w in seen for w in t), round(sum(math.log10((seen[w] + 1) / room) for w in t), 3)) for d in odd_docs.collect())
-    scores = language_models.score_texts(spark, odd_docs, model, counts).collect()
+    scores = language_models.score_texts(spark, odd_docs, model, counts, arcs).collect()
     assert Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 3)) for r in scores) == expected
     assert all(r.score < 0 for r in scores)
-    state = 10 ** model.arcs[0]
-    outside = 10 ** model.failure[0] * (1 - sum(10 ** model.root[:model.states]))
-    assert abs(state.sum() + outside - 1) < 1e-9
-    empty, none = language_models.learn(spark, no_docs.select("text"))
-    assert language_models.score_texts(spark, odd_docs, empty, none).where("n_known = 0").count() == odd_docs.count()
+    pairs = Counter(p for d in odd_docs.collect() if d.doc_id is not None and d.doc_id < 150 for p in zip([b"", *tokens(d.text)], tokens(d.text)))
+    root = lambda w: (seen[w] - 0.5 if w in seen else 0.5) / sum(seen.values())
+    after = {v: [w for x, w in pairs if x == v] for v in seen}
+    taken = {v: sum(pairs[v, w] - 0.5 for w in after[v]) / seen[v] for v in seen}
+    left = {v: (1 - taken[v]) / (1 - sum(map(root, after[v]))) for v in seen}
+    chance = lambda v, w: (pairs[v, w] - 0.5) / seen[v] if (v, w) in pairs else left.get(v, 1) * root(w)
+    whole = Counter((d.doc_id, round(sum(math.log10(chance(*p)) for p in zip([b"", *tokens(d.text)], tokens(d.text))), 3)) for d in odd_docs.collect())
+    assert Counter((r.doc_id, round(r.score, 3)) for r in scores) == whole
+    for word, at in model.place.items():
+        outside = 10 ** model.failure[at] * (1 - sum(map(root, after[word])))
+        assert abs(taken[word] + outside - 1) < 1e-9
+    empty, *none = language_models.learn(spark, no_docs.select("text"))
+    assert language_models.score_texts(spark, odd_docs, empty, *none).where("n_known = 0").count() == odd_docs.count()
 
 
 def test_one_of_each_group_of_lines_stays(spark, odd_docs, no_docs):
