@@ -116,7 +116,8 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     return per_fold.unionByName(mean).orderBy("fold")
 
 
-def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None = None) -> DataFrame:
+def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None = None,
+         measures=L.MODEL_MEASURES) -> DataFrame:
     """Seeded random search of boosted-tree settings by mean cross-validated F1; the best is refit and saved.
 
     The label-free feature stages (category indexes, median fills) are fitted
@@ -128,7 +129,7 @@ def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None =
     from pyspark.ml import Pipeline, PipelineModel
     out = out or work_path(spark, "tuning", fresh=True)
     data = L.with_label(history_with_folds(spark, root))
-    prep = Pipeline(stages=L.feature_stages()).fit(data)
+    prep = Pipeline(stages=L.feature_stages(measures)).fit(data)
     vectors = materialize(prep.transform(data).select("features", "label_d", "fold"), spark, "tune_vectors")
     est = L.boosted(SEED)
     settings = L.random_settings(BOOSTED_SPACE, trials, SEED)
@@ -153,7 +154,14 @@ def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None =
     return spark.read.parquet(f"{out}/trials").orderBy("trial")
 
 
-def calibrated_scores(data: DataFrame, test: DataFrame, folds: int = FOLDS) -> DataFrame:
+def best_settings(trials: DataFrame) -> dict:
+    """The settings of the best row of a trial table of ``tune``."""
+    best = trials.filter("best").first()["params"]
+    return {name: next(v for v in BOOSTED_SPACE[name] if str(v) == value) for name, value in best.items()}
+
+
+def calibrated_scores(data: DataFrame, test: DataFrame, folds: int = FOLDS, measures=L.MODEL_MEASURES,
+                      settings: dict | None = None) -> DataFrame:
     """Raw and isotonic-calibrated test scores averaged over one (model, calibrator) pair per fold.
 
     Pair ``k`` fits the model on the other folds and a non-decreasing
@@ -161,8 +169,8 @@ def calibrated_scores(data: DataFrame, test: DataFrame, folds: int = FOLDS) -> D
     chained plan, with no joins.
     """
     def pair(k):
-        model, held = L.fit_score(L.classifier_pipeline(L.boosted(SEED)), data.filter(F.col("fold") != k),
-                                  data.filter(F.col("fold") == k))
+        model, held = L.fit_score(L.classifier_pipeline(L.boosted(SEED, **(settings or {})), measures),
+                                  data.filter(F.col("fold") != k), data.filter(F.col("fold") == k))
         iso = IsotonicRegression(featuresCol="score", labelCol="label_d", predictionCol="calibrated",
                                  isotonic=True).fit(L.with_label(held))
         return model, iso

@@ -25,7 +25,8 @@ from claimflow.operators.auto import AutoFeatures
 from claimflow.operators.encoders import FrequencyEncoder, OrdinalEncoder
 from claimflow.operators.metrics import accuracy, confusion_aggs, f1, precision, ratio, recall
 from claimflow.plans import drift as R
-from claimflow.plans.modeling import SEED, calibrated_scores, history_with_folds, labelled_test, out_of_fold_scores
+from claimflow.plans.modeling import (SEED, TRIALS, best_settings, calibrated_scores, history_with_folds, labelled_test,
+                                      out_of_fold_scores, tune)
 from claimflow.plans.reports import KPI_TARGETS
 from claimflow.session import materialize, work_path
 from claimflow.sources.tables import current_claims, history_claims
@@ -176,18 +177,21 @@ def dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     return card.select("kpi", "value", "target", "status", F.lit(low).alias("low"), F.lit(high).alias("high"))
 
 
-def research_validation_run(spark: SparkSession, root: str) -> DataFrame:
-    """Feature screen, calibrated boosted model, both-year evaluation, family spread, drift and a verdict.
+def research_validation_run(spark: SparkSession, root: str, trials: int = TRIALS) -> DataFrame:
+    """Feature screen, tuned and calibrated boosted model, both-year evaluation, family spread, drift and a verdict.
 
-    Returns one row per finding: section, name, value and a text note.
+    The model learns from the measures that the screen selects and from all categories, which
+    it does not screen.  Returns one row per finding: section, name, value and a text note.
     """
     measures = list(L.MODEL_MEASURES)
     hist = history_with_folds(spark, root)
     imp = S.select_features(S.stand_in_importances(hist, measures, "label"))
-    kept = imp.filter("selected").count()
+    selected = {r["feature"] for r in imp.filter("selected").collect()}
+    kept = [m for m in measures if m in selected]
+    settings = best_settings(tune(spark, root, trials, measures=kept))
     test = labelled_test(spark, root).withColumn("period", F.lit("test"))
     both = hist.drop("fold").withColumn("period", F.lit("train")).unionByName(test)
-    cal = calibrated_scores(hist, both).select("period", "claim_ref", "label", "amount", "family", "raw_score",
+    cal = calibrated_scores(hist, both, measures=kept, settings=settings).select("period", "claim_ref", "label", "amount", "family", "raw_score",
                                                 "calibrated").withColumn("prediction", D.cut("calibrated"))
     cal = materialize(cal, spark, "research_cal")
     before = _metrics_row(cal.filter(F.col("period") == "train"))
@@ -200,7 +204,8 @@ def research_validation_run(spark: SparkSession, root: str) -> DataFrame:
     brier = cal.agg(F.avg((F.col("calibrated") - F.col("label")) ** 2).alias("brier"))
     drift = R.drift_verdict(spark, root).filter(F.col("kind") == "all")
     rows = [
-        spark.createDataFrame([("selection", "features_selected", float(kept), None)],
+        spark.createDataFrame([("selection", "features_selected", float(len(kept)), None),
+                               *[("tuning", name, float(value), None) for name, value in settings.items()]],
                               "section string, name string, value double, note string"),
         auc.select(F.lit("test").alias("section"), F.lit("auc").alias("name"), F.col("auc").alias("value"),
                    F.lit(None).cast("string").alias("note")),

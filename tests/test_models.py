@@ -56,3 +56,18 @@ def test_calibration_keeps_the_brier_score(spark, calibrate):
         F.avg((F.col("raw_score") - F.col("label")) ** 2), F.avg((F.col("calibrated") - F.col("label")) ** 2),
         F.min(F.least("raw_score", "calibrated")), F.max(F.greatest("raw_score", "calibrated"))).first()
     assert calibrated <= 1.05 * raw and 0 <= low <= high <= 1
+
+
+def test_research_run_trains_on_selected_features_with_tuned_settings(spark, data_root, monkeypatch):
+    from claimflow.plans import presets
+    used = {}
+
+    def scores(*args, **kw):
+        used.update(kw)
+        return calibrated(*args, **kw)
+
+    calibrated = presets.calibrated_scores
+    monkeypatch.setattr(presets, "calibrated_scores", scores)
+    rows = presets.research_validation_run(spark, f"{data_root}/sf0.001", trials=2).collect()
+    assert len(used["measures"]) == next(r.value for r in rows if r.name == "features_selected")
+    assert {r.name: r.value for r in rows if r.section == "tuning"} == used["settings"] != {}
