@@ -97,17 +97,22 @@ def train(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 1.
     return model
 
 
+def draw_texts(spark: SparkSession, usable: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` different texts of each language, drawn by a hash of the text, so reruns agree."""
+    different = usable.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = materialize(different.groupBy("lang").count(), spark, "languages")
+    luck = F.shiftrightunsigned(F.xxhash64("text", F.lit("draw")), 11) / float(1 << 53)
+    return usable.join(sizes, "lang").where(luck * F.col("count") < per_language).select("text", "lang").distinct()
+
+
 def learn_languages(spark: SparkSession, labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
     """A model from ``text`` and ``lang`` of a bounded sample of ``labelled``.
 
-    About ``per_language`` rows of each language are drawn by a hash of the text, so
-    reruns agree.  Copies of a text are drawn together and count once, so no group of
+    Copies of a text count once, so no group of
     copies can fill the one task that trains.  Rows without text or language are left out.
     """
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = materialize(usable.groupBy("lang").count(), spark, "languages")
-    luck = F.shiftrightunsigned(F.xxhash64("text", F.lit("draw")), 11) / float(1 << 53)
-    sample = usable.join(sizes, "lang").where(luck * F.col("count") < per_language).select("text", "lang").distinct()
+    sample = draw_texts(spark, usable, per_language)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "lang": []}), *batches]).sort_values(["text", "lang"])

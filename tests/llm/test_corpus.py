@@ -169,6 +169,12 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert languages.learn_languages(spark, no_docs).predict("text") == ("und", 0.0)
 
 
+def test_copies_do_not_thin_out_the_drawn_texts(spark):
+    rows = [("copy", "en")] * 5000 + [(f"text {i}", "en") for i in range(400)]
+    drawn = languages.draw_texts(spark, spark.createDataFrame(rows, "text string, lang string"), 200)
+    assert 150 < drawn.count() < 250
+
+
 def test_scores_equal_their_formula(spark, odd_docs, no_docs):
     model, counts, arcs = language_models.learn(spark, odd_docs.where("doc_id < 150").select("text"), frequent=8, states=4)
     tokens = lambda text: [*(text or "").encode().lower().split(), b""]
