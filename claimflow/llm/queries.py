@@ -5,13 +5,16 @@ Every function takes the session and the folder and returns one DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import decontamination, language_models, languages, licenses, lines, mixing, simhash, token_codes, url_rules, vectors
-from claimflow.session import table_path
+from claimflow.llm import (codebooks, decontamination, language_models, languages, licenses, lines, manifest, mixing, simhash,
+                           token_cache, token_codes, url_rules, vectors)
+from claimflow.llm.hot_keys import join_lookup
+from claimflow.session import table_path, work_path
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -105,3 +108,38 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that repeat elsewhere."""
     return lines.drop_repeated_lines(spark, _table(spark, sf_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Merkle tree of the documents, and what it says of copies half of which lost their line ends.
+
+    ``verified`` is false for every document whose text was changed.
+    """
+    docs = _table(spark, sf_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("source", "doc_id", manifest.leaf_digest(*fields, F.col("text")).alias("leaf"),
+                         manifest.leaf_digest(*fields, received).alias("received"))
+    proofs = manifest.row_proofs(spark, manifest.write_manifest(spark, leaves, "source", "doc_id", "leaf", carry=["received"]))
+    joined = F.array_join(F.transform("siblings", lambda run: F.concat(run["before"], run["after"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(joined, 256).alias("proof_sha256"),
+                         manifest.fold(F.col("received"), F.col("siblings")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for a context of 1024 tokens.
+
+    ``cache`` keeps the counts of texts for later runs; without it they are kept for this run only.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_cache.count_tokens(spark, _table(spark, sf_dir, "documents"), tokenizer, cache or work_path(spark, "token_counts", fresh=True))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding as 16 bytes, with what that loses of it and of all embeddings of its label."""
+    codes, books = codebooks.compress_vectors(spark, _table(spark, sf_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_lookup(codes, labels, "label").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
