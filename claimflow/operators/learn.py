@@ -12,9 +12,10 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import Imputer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,20 +47,13 @@ def model_input(df: DataFrame, amount: str = "amount_requested", key: str = "cla
 
 def feature_stages(measures: Sequence[str] = MODEL_MEASURES, categories: Sequence[str] = MODEL_CATEGORIES,
                    impute: Sequence[str] | None = None) -> list:
-    """Indexers, a median imputer and the assembler; the feature order is measures then categories.
-
-    The trees split category codes as ordered numbers, so a category may have any number of values.
-    """
+    """Indexers, a median imputer and the assembler; the feature order is measures then categories."""
     impute = [c for c in (impute if impute is not None else measures)]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
               for c in categories]
-    if categories:
-        # A computed column loses the indexer's list of values, which would have to fit into maxBins.
-        codes = ", ".join(f"`{c}_idx` + 0D AS `{c}_code_idx`" for c in categories)
-        stages.append(SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__"))
     if impute:
         stages.append(Imputer(inputCols=list(impute), outputCols=[f"{c}_imp" for c in impute], strategy="median"))
-    inputs = [f"{c}_imp" if c in impute else c for c in measures] + [f"{c}_code_idx" for c in categories]
+    inputs = [f"{c}_imp" if c in impute else c for c in measures] + [f"{c}_idx" for c in categories]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     return stages
 
@@ -90,8 +84,61 @@ def forest(seed: int = 42, weight: str | None = None, **params) -> RandomForestC
     return est
 
 
+class ClaimClassifier(Pipeline):
+    """A pipeline that ends in trees, which get a bin for every value of the widest category.
+
+    Trees group the values of a category by their label rates instead of splitting them as
+    ordered numbers, and need a bin for each.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        *features, trees = self.getStages()
+        prepared = Pipeline(stages=features).fit(dataset)
+        fitted = trees.copy({trees.maxBins: bins_for(prepared, trees.getMaxBins())}).fit(prepared.transform(dataset))
+        return PipelineModel([*prepared.stages, fitted])
+
+
+def bins_for(prepared: PipelineModel, least: int) -> int:
+    """The ``maxBins`` that the categories of fitted feature stages need; one value more stands for unseen ones."""
+    return max([least, *[len(s.labels) + 1 for s in prepared.stages if isinstance(s, StringIndexerModel)]])
+
+
 def classifier_pipeline(estimator, measures=MODEL_MEASURES, categories=MODEL_CATEGORIES) -> Pipeline:
-    return Pipeline(stages=[*feature_stages(measures, categories), estimator])
+    return ClaimClassifier(stages=[*feature_stages(measures, categories), estimator])
+
+
+def first_trees(model: GBTClassificationModel, trees: int) -> GBTClassificationModel:
+    """The model as it was after its first ``trees`` trees.
+
+    PySpark can't shorten a fitted model, so the new one is made through the JVM gateway.
+    """
+    java = model._java_obj
+    gateway = SparkContext._active_spark_context._gateway
+    kept = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, trees)
+    weights = gateway.new_array(gateway.jvm.double, trees)
+    for at, (tree, weight) in enumerate(zip(java.trees(), java.treeWeights())):
+        if at < trees:
+            kept[at], weights[at] = tree, weight
+    cut = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), kept, weights, java.numFeatures(), 2)
+    return GBTClassificationModel(java.copyValues(cut, java.extractParamMap()))
+
+
+def fit_until_no_gain(estimator: GBTClassifier, train: DataFrame, held_out: DataFrame, patience: int = 50,
+                      limit: int = 400) -> tuple[GBTClassificationModel, list[float]]:
+    """Boosted trees up to the one with the lowest log loss on ``held_out``, and the loss after every tree.
+
+    Training ends after ``patience`` trees without a new minimum, or after ``limit`` trees.
+    Spark can't add trees to a fitted model, so a model that is still gaining is fitted anew
+    with twice as many.  A weight column counts in both tables.
+    """
+    trees = min(2 * patience, limit)
+    while True:
+        model = estimator.copy({estimator.maxIter: trees}).fit(train)
+        losses = [loss / 2 for loss in model.evaluateEachIteration(held_out)]  # Spark's loss is twice the log loss
+        best = losses.index(min(losses)) + 1
+        if best + patience <= trees or trees == limit:
+            return first_trees(model, best), losses[:best + patience]
+        trees = min(2 * trees, limit)
 
 
 def with_label(df: DataFrame, label: str = "label") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -76,6 +77,26 @@ def train_boosted(spark: SparkSession, root: str) -> DataFrame:
     return _train_test(spark, root, L.boosted(SEED))
 
 
+def train_early_stopped(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Log loss on a held-out 15% of history after every tree, and which trees are kept.
+
+    The model weighs positives by negatives over positives and stops by itself.  It is saved
+    below ``out`` with the scores that its kept trees give the test year.
+    """
+    out = out or work_path(spark, "early_stopped", fresh=True)
+    data = materialize(L.stratified_split(labelled_history(spark, root), holdout=0.15, seed=SEED), spark, "early_stopped")
+    train, held_out = (L.with_label(data.filter(F.col("split") == part)) for part in ("train", "holdout"))
+    prepared = Pipeline(stages=L.feature_stages()).fit(train)
+    estimator = L.boosted(SEED, weight="weight", maxBins=L.bins_for(prepared, L.BOOSTED_DEFAULTS["maxBins"]))
+    weighed = materialize(prepared.transform(L.class_weights(train)).select("features", "label_d", "weight"), spark, "early_stopped_train")
+    trees, losses = L.fit_until_no_gain(estimator, weighed, prepared.transform(held_out.withColumn("weight", F.lit(1.0))))
+    model = PipelineModel([*prepared.stages, trees])
+    model.write().overwrite().save(f"{out}/model")
+    L.positive_score(model.transform(labelled_test(spark, root))).select("claim_ref", "label", "score").write.parquet(f"{out}/scores")
+    rows = [(n, loss, n <= trees.getNumTrees) for n, loss in enumerate(losses, 1)]
+    return spark.createDataFrame(rows, "tree int, valid_loss double, kept boolean")
+
+
 def train_forest(spark: SparkSession, root: str) -> DataFrame:
     """A random forest fitted on labelled history, scoring the labelled test year."""
     return _train_test(spark, root, L.forest(SEED))
@@ -126,12 +147,11 @@ def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None =
     (``foldCol``), with several fits in flight.  The trial table and the
     refit pipeline are written below ``out``.
     """
-    from pyspark.ml import Pipeline, PipelineModel
     out = out or work_path(spark, "tuning", fresh=True)
     data = L.with_label(history_with_folds(spark, root))
     prep = Pipeline(stages=L.feature_stages(measures)).fit(data)
     vectors = materialize(prep.transform(data).select("features", "label_d", "fold"), spark, "tune_vectors")
-    est = L.boosted(SEED)
+    est = L.boosted(SEED, maxBins=L.bins_for(prep, L.BOOSTED_DEFAULTS["maxBins"]))
     settings = L.random_settings(BOOSTED_SPACE, trials, SEED)
     grid = []
     for s in settings:
@@ -317,7 +337,6 @@ SELECT claim_ref, label, CASE WHEN label = 1 THEN w ELSE 1.0 END AS weight FROM
 
 def shap_importance(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute Shapley value of each feature of boosted trees, over all labelled history claims."""
-    from pyspark.ml import PipelineModel
     from pyspark.sql import Window
 
     from claimflow.operators.shap import mean_abs_shap, read_trees

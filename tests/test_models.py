@@ -8,12 +8,17 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from claimflow.operators import learn as L
 from claimflow.operators.ordered import sorted_rank
 from claimflow.plans import modeling
+from claimflow.session import materialize
 
 EXPORTS = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
@@ -24,9 +29,39 @@ def test_categories_may_have_hundreds_of_values(spark, learner, size):
     claims = spark.range(2000).select(
         n.alias("claim_ref"), *[(n % 7).cast("double").alias(m) for m in L.MODEL_MEASURES],
         F.format_string("family %03d", n % 500).alias("family"), F.lit("one").alias("category"),
-        ((n % 500) < 250).cast("int").alias("label"))
+        (n % 2).cast("int").alias("label"))  # neighbours in the alphabet differ
     _, scored = L.fit_score(L.classifier_pipeline(learner(**size)), claims, claims)
-    assert scored.where((F.col("score") > 0.5) != (F.col("label") == 1)).count() < 0.02 * 2000  # a bin may straddle the border
+    assert scored.where((F.col("score") > 0.5) != (F.col("label") == 1)).count() < 0.02 * 2000  # a tree's sample may lack a family
+
+
+def test_training_stops_without_gain_and_keeps_the_best_trees(spark, tmp_path):
+    """Labels are half noise, so more trees soon make the held-out loss worse."""
+    rows = spark.range(3000).select(
+        F.col("id").alias("claim_ref"), *[F.rand(i).alias(m) for i, m in enumerate(L.MODEL_MEASURES)], F.rand(9).alias("noise"), F.rand(10).alias("side"))
+    rows = materialize(L.with_label(rows.withColumn("label", F.when(F.col("noise") < 0.5, F.col("amount") > 0.6).otherwise(F.col("noise") > 0.8).cast("int"))), spark, "noisy")
+    vectors = VectorAssembler(inputCols=list(L.MODEL_MEASURES), outputCol="features").transform(rows)
+    train, held = vectors.where("side < 0.7"), vectors.where("side >= 0.7")
+    model, losses = L.fit_until_no_gain(L.boosted(maxDepth=5, stepSize=0.3), train, held, patience=6, limit=40)
+    best = model.getNumTrees
+    assert losses.index(min(losses)) + 1 == best and len(losses) == best + 6
+    model.save(f"{tmp_path}/model")
+    for kept in (model, GBTClassificationModel.load(f"{tmp_path}/model")):
+        p = vector_to_array("probability")[1]
+        loss = kept.transform(held).agg(-F.avg(F.log(F.when(F.col("label") == 1, p).otherwise(1 - p)))).first()[0]
+        assert abs(loss - min(losses)) < 1e-9
+    _, losses = L.fit_until_no_gain(L.boosted(maxDepth=2, stepSize=0.01), train, held, patience=3, limit=7)
+    assert len(losses) == 7
+
+
+def test_early_stopped_model_scores_the_next_year(spark, tmp_path):
+    trees = modeling.train_early_stopped(spark, EXPORTS, str(tmp_path)).orderBy("tree").collect()
+    losses = [t.valid_loss for t in trees]
+    best = losses.index(min(losses)) + 1
+    assert [t.tree for t in trees] == list(range(1, len(trees) + 1)) and len(trees) <= best + 50
+    assert [t.kept for t in trees] == [t.tree <= best for t in trees]
+    assert PipelineModel.load(f"{tmp_path}/model").stages[-1].getNumTrees == best
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    assert BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scores) >= 0.6
 
 
 def test_ranks_are_whole_without_reused_exchanges(spark):
