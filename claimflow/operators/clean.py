@@ -15,19 +15,15 @@ from claimflow.sources.tables import is_finite
 
 def coerce_nonnegative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """NULL, NaN, infinite and negative values become 0; columns become doubles."""
-    out = df
-    for c in cols:
-        x = F.col(c).cast("double")
-        out = out.withColumn(c, F.when(is_finite(x) & (x >= 0), x).otherwise(F.lit(0.0)))
-    return out
+    def safe(x):
+        return F.when(is_finite(x) & (x >= 0), x).otherwise(F.lit(0.0))
+
+    return df.withColumns({c: safe(F.col(c).cast("double")) for c in cols})
 
 
 def normalize_binary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Yes/no text (oui, o, yes, y, true, 1 in any case, padded) to 1, anything else to 0."""
-    out = df
-    for c in cols:
-        out = out.withColumn(c, yes_flag(c))
-    return out
+    return df.withColumns({c: yes_flag(c) for c in cols})
 
 
 def fit_quantiles(df: DataFrame, cols: Sequence[str], probs: dict[str, float]) -> DataFrame:
@@ -58,10 +54,12 @@ class MedianImputer(FittedStep):
 
     def transform(self, df: DataFrame) -> DataFrame:
         cols = self.params["cols"]
-        out = df.crossJoin(F.broadcast(self.tables["medians"]))
-        for c in cols:
-            fill = F.coalesce(F.col(f"{c}_median"), F.lit(0.0))
-            out = out.withColumn(c, F.when(is_finite(F.col(c).cast("double")), F.col(c).cast("double")).otherwise(fill))
+
+        def filled(c):
+            x = F.col(c).cast("double")
+            return F.when(is_finite(x), x).otherwise(F.coalesce(F.col(f"{c}_median"), F.lit(0.0)))
+
+        out = df.crossJoin(F.broadcast(self.tables["medians"])).withColumns({c: filled(c) for c in cols})
         return out.drop(*[f"{c}_median" for c in cols])
 
 
@@ -77,13 +75,12 @@ class IqrClipper(FittedStep):
 
     def transform(self, df: DataFrame) -> DataFrame:
         cols, f = self.params["cols"], self.params["factor"]
-        out = df.crossJoin(F.broadcast(self.tables["quartiles"]))
-        for c in cols:
-            q1, q3 = F.col(f"{c}_q1"), F.col(f"{c}_q3")
-            lo, hi = q1 - f * (q3 - q1), q3 + f * (q3 - q1)
-            x = F.col(c).cast("double")
-            out = out.withColumn(c, F.when(x.isNull(), x).otherwise(
-                F.when(lo.isNull(), x).otherwise(F.least(F.greatest(x, lo), hi))))
+
+        def clipped(c):
+            x, q1, q3 = F.col(c).cast("double"), F.col(f"{c}_q1"), F.col(f"{c}_q3")
+            return F.when(x.isNull() | q1.isNull(), x).otherwise(F.least(F.greatest(x, q1 - f * (q3 - q1)), q3 + f * (q3 - q1)))
+
+        out = df.crossJoin(F.broadcast(self.tables["quartiles"])).withColumns({c: clipped(c) for c in cols})
         return out.drop(*[f"{c}_{s}" for c in cols for s in ("q1", "q3")])
 
 
@@ -99,11 +96,12 @@ class RobustScaler(FittedStep):
 
     def transform(self, df: DataFrame) -> DataFrame:
         cols = self.params["cols"]
-        out = df.crossJoin(F.broadcast(self.tables["quartiles"]))
-        for c in cols:
+
+        def scaled(c):
             iqr = F.col(f"{c}_q3") - F.col(f"{c}_q1")
-            den = F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
-            out = out.withColumn(c, (F.col(c).cast("double") - F.col(f"{c}_median")) / den)
+            return (F.col(c).cast("double") - F.col(f"{c}_median")) / F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
+
+        out = df.crossJoin(F.broadcast(self.tables["quartiles"])).withColumns({c: scaled(c) for c in cols})
         return out.drop(*[f"{c}_{s}" for c in cols for s in ("q1", "median", "q3")])
 
 

@@ -74,9 +74,7 @@ class RateEncoder(FittedStep):
         cols = self.params["cols"]
         out = _apply(df, self.tables["rates"], cols, {"rate": "rate"}, null_is_value=True)
         out = out.crossJoin(F.broadcast(self.tables["global"]))
-        for c in cols:
-            out = out.withColumn(f"{c}_rate", F.coalesce(F.col(f"{c}_rate"), F.col("global_rate")))
-        out = out.drop("global_rate")
+        out = out.withColumns({f"{c}_rate": F.coalesce(F.col(f"{c}_rate"), F.col("global_rate")) for c in cols}).drop("global_rate")
         cc = self.params.get("count_col")
         if cc:
             out = _apply(out, self.tables["counts"], [cc], {"count": "count"}, null_is_value=True)
@@ -108,9 +106,7 @@ class TargetEncoder(FittedStep):
         cols = self.params["cols"]
         out = _apply(df, self.tables["codes"], cols, {"te": "te"}, null_is_value=False)
         out = out.crossJoin(F.broadcast(self.tables["global"]))
-        for c in cols:
-            out = out.withColumn(f"{c}_te", F.coalesce(F.col(f"{c}_te"), F.col("global_mean")))
-        return out.drop("global_mean")
+        return out.withColumns({f"{c}_te": F.coalesce(F.col(f"{c}_te"), F.col("global_mean")) for c in cols}).drop("global_mean")
 
 
 class OrdinalEncoder(FittedStep):
