@@ -147,13 +147,36 @@ def test_threshold_grid_equals_brute_force(spark):
     df = spark.createDataFrame(rows, "score double, label int, amount double")
     lows, highs = T.hundredths(5, 49, 4), T.hundredths(50, 96, 4)
     want = _brute_grid(rows, lows, highs)
-    for limit in (0, 10**9):  # the bucketed path and the direct path
-        got = {(r.low, r.high): (r.rejected, r.reviewed, r.approved, r.fp, r.fn, r.net_gain)
-               for r in T.threshold_grid(df, lows, highs, direct_limit=limit).collect()}
-        assert set(got) == set(want)
-        for k, v in want.items():
-            assert got[k][:5] == v[:5], k
-            assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
+    got = {(r.low, r.high): (r.rejected, r.reviewed, r.approved, r.fp, r.fn, r.net_gain)
+           for r in T.threshold_grid(df, lows, highs).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k][:5] == v[:5], k
+        assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
+
+
+def test_grids_of_groups_and_of_earlier_periods(spark):
+    rng = random.Random(12)
+    rows = [(m, p, round(rng.random(), 2), rng.randint(0, 1), round(rng.uniform(0, 9000), rng.choice([0, 2])))
+            for m in ("x", "y") for p in ("2025-01", "2025-02", "2025-04") for _ in range(rng.choice([1, 150, 300]))]
+    df = spark.createDataFrame(rows, "model string, month string, score double, label int, amount double")
+    lows, highs = [10, 30], [50, 70, 90]
+    for before, groups in ((None, [(m,) for m in "xy"]), ("month", [(m, p) for m in "xy" for p in ("2025-02", "2025-04")])):
+        got = T.threshold_grid(df, lows, highs, by=["model"], before=before).collect()
+        want = {(*g, *k): v for g in groups
+                for k, v in _brute_grid([r[2:] for r in rows if r[0] == g[0] and (before is None or r[1] < g[1])], lows, highs).items()}
+        assert {tuple(r)[:len(groups[0]) + 2] for r in got} == set(want)
+        for r in got:
+            v = want[tuple(r)[:len(groups[0]) + 2]]
+            assert (r.rejected, r.reviewed, r.approved, r.fp, r.fn) == v[:5] and abs(r.net_gain - v[5]) < 1e-6 * max(1.0, abs(v[5]))
+
+
+def test_thresholds_without_claims(spark):
+    none = spark.createDataFrame([], "score double, label int, amount double")
+    assert T.threshold_grid(none).count() == 0
+    assert T.best_thresholds_tiered(none).first()[:3] == (0.3, 0.7, 4)
+    assert T.best_thresholds_gain(none).first().tier == 3
+    assert T.best_thresholds_automation(none).first()[:] == (0.3, 0.7, 0.0, 0.0, 0.0, "fallback")
 
 
 def test_threshold_grid_with_ties_negatives_and_tiny_tables(spark):
@@ -167,13 +190,12 @@ def test_threshold_grid_with_ties_negatives_and_tiny_tables(spark):
             rows.append((s, rng.randint(0, 1), amt))
         df = spark.createDataFrame(rows, "score double, label int, amount double")
         want = _brute_grid(rows, lows, highs)
-        for limit in (0, 10**9):  # the bucketed path and the direct path
-            got = {(r.low, r.high): (r.rejected, r.reviewed, r.approved, r.fp, r.fn, r.net_gain)
-                   for r in T.threshold_grid(df, lows, highs, direct_limit=limit).collect()}
-            assert set(got) == set(want)
-            for k, v in want.items():
-                assert got[k][:5] == v[:5], k
-                assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
+        got = {(r.low, r.high): (r.rejected, r.reviewed, r.approved, r.fp, r.fn, r.net_gain)
+               for r in T.threshold_grid(df, lows, highs).collect()}
+        assert set(got) == set(want)
+        for k, v in want.items():
+            assert got[k][:5] == v[:5], k
+            assert abs(got[k][5] - v[5]) < 1e-6 * max(1.0, abs(v[5])), (k, got[k][5], v[5])
 
 
 def test_sorted_rank_splits_a_hot_value(spark):
@@ -218,3 +240,14 @@ def test_periods_compare_when_one_is_empty(spark):
     rows = compare_periods(before, before.limit(0)).collect()
     assert {(r.metric, r.before, r.after, r.verdict) for r in rows} == {
         ("accuracy", 0.8, None, "no-go"), ("precision", 0.7, None, "no-go"), ("recall", 0.6, None, "no-go"), ("f1", 0.65, None, "no-go")}
+
+
+def test_backtest_ignores_what_comes_later(spark):
+    """Made-up scores of one model; the last month is then told with turned labels and scores."""
+    from claimflow.plans.policy import backtest
+    rng = random.Random(4)
+    rows = [("m", dt.date(2025, month, 3), round(rng.random(), 2), rng.randint(0, 1), rng.uniform(0, 900)) for month in (1, 2, 3, 4) for _ in range(80)]
+    turned = [(m, day, 1 - score, 1 - label, 5 * amount) if day.month == 4 else (m, day, score, label, amount) for m, day, score, label, amount in rows]
+    first, second = [backtest(spark.createDataFrame(r, "model_name string, day date, score double, label int, amount double")).collect() for r in (rows, turned)]
+    assert [r.month for r in first] == ["2025-02", "2025-03", "2025-04"]
+    assert first[:2] == second[:2] and first[2][:5] == second[2][:5] and first[2] != second[2]
