@@ -31,7 +31,7 @@ MODEL_CATEGORIES = ("family", "category")
 
 
 def model_input(df: DataFrame, amount: str = "amount_requested", key: str = "claim_ref",
-                label: str | None = "justified") -> DataFrame:
+                label: str | None = "justified", categories: Sequence[str] = MODEL_CATEGORIES) -> DataFrame:
     """Model columns of a claims table: key, label, measures as doubles and cleaned categories.
 
     ``amount`` names the money text column (``amount_requested`` in the
@@ -39,7 +39,7 @@ def model_input(df: DataFrame, amount: str = "amount_requested", key: str = "cla
     """
     cols = [F.col(key), amount_or_zero(amount).alias("amount")]
     cols += [F.col(c).cast("double").alias(c) for c in MODEL_MEASURES if c != "amount"]
-    cols += [clean_text(c).alias(c) for c in MODEL_CATEGORIES]
+    cols += [clean_text(c).alias(c) for c in categories]
     if label is not None:
         cols.append(F.col(label).cast("int").alias("label"))
     return df.select(*cols)
