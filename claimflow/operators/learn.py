@@ -31,13 +31,13 @@ MODEL_CATEGORIES = ("family", "category")
 
 
 def model_input(df: DataFrame, amount: str = "amount_requested", key: str = "claim_ref",
-                label: str | None = "justified", categories: Sequence[str] = MODEL_CATEGORIES) -> DataFrame:
-    """Model columns of a claims table: key, label, measures as doubles and cleaned categories.
+                label: str | None = "justified", categories: Sequence[str] = MODEL_CATEGORIES, carry: Sequence[str] = ()) -> DataFrame:
+    """Model columns of a claims table: key, columns to ``carry``, label, measures as doubles and cleaned categories.
 
     ``amount`` names the money text column (``amount_requested`` in the
     exports, ``amount`` in the intake feed); unreadable text counts as 0.
     """
-    cols = [F.col(key), amount_or_zero(amount).alias("amount")]
+    cols = [F.col(key), *carry, amount_or_zero(amount).alias("amount")]
     cols += [F.col(c).cast("double").alias(c) for c in MODEL_MEASURES if c != "amount"]
     cols += [clean_text(c).alias(c) for c in categories]
     if label is not None:
