@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.session import materialize
@@ -72,89 +72,56 @@ def cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str], by=(),
     return out.drop("_bucket", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
 
 
-# Most distinct values per group that one task may hold for an exact percentile.
-DIRECT_DISTINCT = 1_000_000
+# Ranges of values from one power of two to the next: each is a quarter of a percent wide.
+RANGES = 256
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=(),
-                    method: str = "auto") -> DataFrame:
-    """Exact quantiles with linear interpolation, one row per group.
-
-    ``method="counts"`` first counts rows per group and distinct value, a
-    map-side combined aggregate, and then runs Spark's exact ``percentile``
-    with those counts as frequencies: a group's final task holds its
-    distinct values, never its rows.  ``method="ranks"`` never gathers a
-    group in one task (see :func:`ranked_quantiles`).  ``"auto"`` counts the
-    distinct values of the largest group first and uses ``counts`` up to
-    ``DIRECT_DISTINCT`` of them, ``ranks`` above.  NULL and NaN values are
-    ignored; a group with no value gets NULL.
-    """
-    by = _as_list(by)
-    vals = df.select(*by, F.col(value_col).cast("double").alias("_v"))
-    vals = vals.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    if method == "auto":
-        # the counts are written once: the size check and the percentile both read them
-        counts = materialize(counts, df.sparkSession, "quantile_counts")
-        widest = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-        method = "counts" if (widest or 0) <= DIRECT_DISTINCT else "ranks"
-    if method == "ranks":
-        return ranked_quantiles(df, value_col, probs, by)
-    ps = F.array(*[F.lit(float(p)) for p in probs.values()])
-    if by:
-        agg = counts.groupBy(*by).agg(F.percentile("_v", ps, F.col("_n")).alias("_q"))
-        groups = df.select(*by).distinct()
-        agg = join_on(groups, agg, by, "left")
-    else:
-        agg = counts.agg(F.percentile("_v", ps, F.col("_n")).alias("_q"))
-    return agg.select(*by, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(probs)])
+def _value_range(v: Column) -> Column:
+    """A number that never decreases as the value grows, equal for values that are close to each other."""
+    size = F.floor(F.least(F.log2(F.abs(v)), F.lit(1024.0)) * RANGES) + 1100 * RANGES
+    return F.when(v == 0, 0).otherwise(F.signum(v) * size).cast("int")
 
 
-def ranked_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=()) -> DataFrame:
-    """Exact quantiles with linear interpolation from bucketed running counts.
+def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=()) -> DataFrame:
+    """Exact quantiles with linear interpolation, one row per group.
 
-    For ``n`` values the p-quantile sits at 0-based rank ``h = p (n - 1)``
-    and interpolates between ranks ``floor(h)`` and ``floor(h) + 1``, as the
-    usual "linear" method does.  NULL and NaN values are ignored; a group
-    with no value gets NULL.  Work is distributed: values are counted per
-    distinct value, ranked by :func:`cumulative`, and only the few rows that
-    hold a wanted rank are kept.
+    For ``n`` values the p-quantile sits at 0-based rank ``h = p (n - 1)`` and interpolates
+    between ranks ``floor(h)`` and ``floor(h) + 1``.  Rows are counted per group and distinct
+    value, and these counts are added up over narrow ranges of values.  Running sums over
+    the ranges show where a rank lies, and only the values of that range are put in order,
+    so no task holds the rows or all the values of a group.  NULL and NaN values are ignored;
+    a group with no value gets NULL.
     """
     by = _as_list(by)
-    vals = df.select(*by, F.col(value_col).cast("double").alias("_v"))
-    vals = vals.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = cumulative(counts, "_v", ["_n"], by)
-    ranked = ranked.withColumn("_start", F.col("cum__n") - F.col("_n"))
-    sizes = counts.groupBy(*by).agg(F.sum("_n").alias("_size"))
-    rows = []
+    v = F.col(value_col).cast("double")
+    counts = df.groupBy(*by, F.when(~F.isnan(v), v).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(counts.withColumn("_range", _value_range(F.col("_v"))), df.sparkSession, "quantile_counts")
+    held = counts.filter(F.col("_v").isNotNull())
+
+    whole = Window.partitionBy(*by, F.lit(0))
+    up_to = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = held.groupBy(*by, "_range").agg(F.sum("_n").alias("_n")).select(
+        *by, "_range", (F.sum("_n").over(up_to) - F.col("_n")).alias("_before"), "_n", F.sum("_n").over(whole).alias("_size"))
+    ranks = []
     for name, p in probs.items():
         h = F.lit(float(p)) * (F.col("_size") - 1)
-        lo = F.floor(h)
-        rows.append(F.struct(F.lit(name).alias("_q"), lo.alias("_lo"), (h - lo).alias("_frac")))
-    wanted = sizes.select(*by, "_size", F.explode(F.array(*rows)).alias("_w")).select(
-        *by, "_size", "_w._q", "_w._lo", "_w._frac")
-    wanted = wanted.select(*by, "_q", "_frac", F.col("_lo").alias("_pos"), F.lit(0).alias("_side")).unionByName(
-        wanted.select(*by, "_q", "_frac", F.least(F.col("_lo") + 1, F.col("_size") - 1).alias("_pos"),
-                      F.lit(1).alias("_side")))
-    if by:
-        hit = join_on(ranked, wanted, by)
-    else:
-        hit = ranked.crossJoin(F.broadcast(wanted))
-    hit = hit.filter((F.col("_start") <= F.col("_pos")) & (F.col("_pos") < F.col("cum__n")))
-    picked = hit.groupBy(*by, "_q").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_b"),
-        F.first("_frac").alias("_frac"))
-    picked = picked.select(*by, "_q", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("_x"))
-    wide = picked.groupBy(*by).pivot("_q", list(probs)).agg(F.first("_x"))
-    if by:
-        groups = df.select(*by).distinct()
-        wide = join_on(groups, wide, by, "left")
-    else:
-        one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-        wide = one.join(wide.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-    return wide.select(*by, *[F.col(n).cast("double").alias(n) for n in probs])
+        for side in (0, 1):
+            ranks.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"), (h - F.floor(h)).alias("share"),
+                                  F.least(F.floor(h) + side, F.col("_size") - 1).alias("rank")))
+    wanted = ranges.select(*by, "_range", "_before", "_n", F.explode(F.array(*ranks)).alias("_w")).filter(
+        (F.col("_before") <= F.col("_w.rank")) & (F.col("_w.rank") < F.col("_before") + F.col("_n"))).drop("_n")
+
+    within = Window.partitionBy(*by, "_w.q", "_w.side").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    hits = join_on(held, wanted, [*by, "_range"]).withColumn("_reached", F.col("_before") + F.sum("_n").over(within))
+    hits = hits.filter((F.col("_w.rank") < F.col("_reached")) & (F.col("_w.rank") >= F.col("_reached") - F.col("_n")))
+
+    def quantile(name: str) -> Column:
+        low, high, share = [F.max(F.when((F.col("_w.q") == name) & (F.col("_w.side") == side), F.col(c)))
+                            for side, c in ((0, "_v"), (1, "_v"), (0, "_w.share"))]
+        return F.when(low == high, low).otherwise(low + share * (high - low)).alias(name)
+
+    found = hits.groupBy(*by).agg(*[quantile(name) for name in probs])
+    return join_on(counts.select(*by).distinct(), found, by, "left").select(*by, *probs) if by else found
 
 
 def hash_rank(df: DataFrame, key: str, by=(), seed: int = 42, buckets: int = 1024,

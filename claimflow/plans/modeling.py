@@ -207,11 +207,22 @@ def calibrated_scores(data: DataFrame, test: DataFrame, folds: int = FOLDS, meas
                                                                              F.lit(1.0)))
 
 
-def calibrate(spark: SparkSession, root: str) -> DataFrame:
-    """Test-year claims with the fold-averaged raw and isotonic-calibrated boosted scores."""
-    data = history_with_folds(spark, root)
-    out = calibrated_scores(data, labelled_test(spark, root))
-    return out.select("claim_ref", "raw_score", "calibrated")
+def _calibration_report(scored: DataFrame, path: str) -> None:
+    """Writes Brier score and calibration error of the raw and the calibrated scores."""
+    E.calibration_error(scored, "raw_score").withColumn("scores", F.lit("raw")).unionByName(
+        E.calibration_error(scored, "calibrated").withColumn("scores", F.lit("calibrated"))).write.parquet(path)
+
+
+def calibrate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test-year claims with the fold-averaged raw and isotonic-calibrated boosted scores.
+
+    A report of the Brier score and calibration error, raw and calibrated, is written below ``out``.
+    """
+    out = out or work_path(spark, "isotonic", fresh=True)
+    scored = calibrated_scores(history_with_folds(spark, root), labelled_test(spark, root))
+    scored = materialize(scored.select("claim_ref", "label", "raw_score", "calibrated"), spark, "isotonic")
+    _calibration_report(scored, f"{out}/report")
+    return scored.select("claim_ref", "raw_score", "calibrated")
 
 
 def _margin(score: str) -> Column:
@@ -248,9 +259,7 @@ def calibrate_sigmoid(spark: SparkSession, root: str, out: str | None = None) ->
             f"_cal{k}", 1 / (1 + F.exp(-(a * _margin(f"_raw{k}") + b))))
     means = {name: sum(F.col(f"{part}{k}") for k in range(FOLDS)) / FOLDS for name, part in (("raw_score", "_raw"), ("calibrated", "_cal"))}
     scored = materialize(scored.select("claim_ref", "label", *[m.alias(n) for n, m in means.items()]), spark, "sigmoid")
-    report = E.calibration_error(scored, "raw_score").withColumn("scores", F.lit("raw")).unionByName(
-        E.calibration_error(scored, "calibrated").withColumn("scores", F.lit("calibrated")))
-    report.write.parquet(f"{out}/report")
+    _calibration_report(scored, f"{out}/report")
     return scored.select("claim_ref", "raw_score", "calibrated")
 
 

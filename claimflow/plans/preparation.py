@@ -17,6 +17,7 @@ from claimflow.operators import clean as C
 from claimflow.operators import encoders as X
 from claimflow.operators import features as FT
 from claimflow.plans.inputs import current_frame, history_frame
+from claimflow.session import work_path
 from claimflow.sources.tables import CURRENT, HISTORY, INCOMING, read_table
 from claimflow.plans.sql_parts import (amount_or_zero_sql, amount_sql, clean_sql, day_sql, latest_sql, safe_sql,
                                        yes_sql)
@@ -25,17 +26,17 @@ MEASURES = ("revenue_cum", "tenure_years", "est_delay_days")
 FLAG_COLUMNS = ("private_bank", "financial", "money_transfer", "admissible")
 
 
-def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """Every history row's money text read strictly (NULL when unreadable)."""
-    df = read_table(spark, root, HISTORY)
-    return df.select("claim_ref", "amount_requested", parse_amount("amount_requested").alias("amount"))
+def parse_amounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every history row's money text read strictly (NULL when unreadable).
 
-
-def amount_missing_counts(spark: SparkSession, root: str) -> DataFrame:
-    """NULL results of the strict reader per money column of the history export."""
-    df = read_table(spark, root, HISTORY)
-    return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.count_if(parse_amount("amount_requested").isNull()).alias("amount_requested_missing"))
+    The amounts are written below ``out``, and beside them how many of each column are missing.
+    """
+    out = out or work_path(spark, "amounts", fresh=True)
+    read = read_table(spark, root, HISTORY).select("claim_ref", "amount_requested", parse_amount("amount_requested").alias("amount"))
+    read.write.parquet(f"{out}/amounts")
+    amounts = spark.read.parquet(f"{out}/amounts")
+    amounts.agg(F.count("*").alias("rows"), F.count_if(F.col("amount").isNull()).alias("amount_missing")).write.parquet(f"{out}/missing")
+    return amounts
 
 
 def parse_amounts_or_zero(spark: SparkSession, root: str) -> DataFrame:

@@ -85,12 +85,14 @@ def test_models_rank_the_next_year(spark, train):
 
 
 @pytest.mark.parametrize("calibrate", [modeling.calibrate, modeling.calibrate_sigmoid])
-def test_calibration_keeps_the_brier_score(spark, calibrate):
-    scores = calibrate(spark, EXPORTS).join(_test_labels(spark), "claim_ref")
+def test_calibration_keeps_the_brier_score(spark, calibrate, tmp_path):
+    scores = calibrate(spark, EXPORTS, str(tmp_path)).join(_test_labels(spark), "claim_ref")
     raw, calibrated, low, high = scores.agg(
         F.avg((F.col("raw_score") - F.col("label")) ** 2), F.avg((F.col("calibrated") - F.col("label")) ** 2),
         F.min(F.least("raw_score", "calibrated")), F.max(F.greatest("raw_score", "calibrated"))).first()
     assert calibrated <= 1.05 * raw and 0 <= low <= high <= 1
+    report = {r.scores: r.brier for r in spark.read.parquet(f"{tmp_path}/report").collect()}
+    assert report == pytest.approx({"raw": raw, "calibrated": calibrated})
 
 
 def test_research_run_trains_on_selected_features_with_tuned_settings(spark, data_root, monkeypatch):

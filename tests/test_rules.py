@@ -10,6 +10,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from claimflow.operators import decisions as D
@@ -102,19 +103,18 @@ def test_hash_rank_is_a_permutation(spark):
         assert (row.lo, row.hi, row.d) == (1, 1000, 1000)
 
 
-def test_exact_quantiles_match_numpy(spark):
-    rng = np.random.default_rng(3)
-    vals = [float(x) for x in rng.integers(0, 50, 301)] + [None, float("nan")]
-    df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(vals)], "v double, g int")
-    for method in ("counts", "ranks", "auto"):
-        got = {r.g: (r.q1, r.med, r.p99) for r in exact_quantiles(
-            df, "v", {"q1": .25, "med": .5, "p99": .99}, by="g", method=method).collect()}
-        for g in (0, 1):
-            xs = np.array([v for i, v in enumerate(vals) if i % 2 == g and v is not None and v == v])
-            want = np.percentile(xs, [25, 50, 99])
-            assert np.allclose(got[g], want), method
-        whole = exact_quantiles(df, "v", {"med": .5}, method=method).first()[0]
-        assert np.isclose(whole, np.percentile([v for v in vals if v is not None and v == v], 50)), method
+@pytest.mark.parametrize("values", [
+    list(range(50)) * 6, [0.0] * 90 + [-0.0, 5e-324, -3.5], [round(1.01**i - 40, 2) for i in range(900)], [7.5], [1e300, -1e300, 1e-9, 2e-9, 3e-9]])
+def test_exact_quantiles_match_numpy(spark, values):
+    rows = [(float(v), g) for v in values for g in ("a", None)] + [(None, "a"), (float("nan"), None), (None, "empty")]
+    df = spark.createDataFrame(rows, "v double, g string").repartition(3)
+    probs = {"low": 0.0, "q1": .25, "med": .5, "p99": .99, "high": 1.0}
+    want = np.percentile(np.array(values, float), [100 * p for p in probs.values()])
+    got = {r.g: r[1:] for r in exact_quantiles(df, "v", probs, by="g").collect()}
+    assert got.pop("empty") == (None,) * 5
+    assert set(got) == {"a", None} and all(np.allclose(g, want, rtol=1e-12, atol=0) for g in got.values())
+    assert np.allclose(exact_quantiles(df.where("g = 'a'"), "v", probs).first(), want, rtol=1e-12, atol=0)
+    assert exact_quantiles(df.limit(0), "v", probs).first()[:] == (None,) * 5
 
 
 def _brute_grid(rows, lows, highs, unit=169):
