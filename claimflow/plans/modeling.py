@@ -7,6 +7,8 @@ re-running the export de-duplication.
 
 from __future__ import annotations
 
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import evaluation as E
 from claimflow.operators import learn as L
+from claimflow.operators.ordered import hash_rank
+from claimflow.operators.search import adaptive_search, best_trial
 from claimflow.plans.sql_parts import latest_sql
 from claimflow.session import materialize, work_path
 from claimflow.sources.bundles import Bundle
@@ -174,6 +178,31 @@ def tune(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None =
     return spark.read.parquet(f"{out}/trials").orderBy("trial")
 
 
+def tune_adaptive(spark: SparkSession, root: str, trials: int = TRIALS, out: str | None = None) -> DataFrame:
+    """Search of class-weighted boosted trees that learns from earlier trials and stops poor ones early.
+
+    The trial table and the best settings' model, fitted on all labelled history, are written below ``out``.
+    """
+    out = out or work_path(spark, "adaptive_tuning", fresh=True)
+    data = L.with_label(L.class_weights(history_with_folds(spark, root)))
+    prepared = Pipeline(stages=L.feature_stages()).fit(data)
+    vectors = materialize(prepared.transform(data).select("features", "label_d", "weight", "fold"), spark, "tune_vectors").cache()
+    trees = L.boosted(SEED, weight="weight", maxBins=L.bins_for(prepared, L.BOOSTED_DEFAULTS["maxBins"]))
+    f1 = MulticlassClassificationEvaluator(labelCol="label_d", metricName="fMeasureByLabel", metricLabel=1.0)
+
+    def fit(settings: dict, rows: DataFrame):
+        return trees.copy({trees.getParam(name): value for name, value in settings.items()}).fit(rows)
+
+    done = adaptive_search(BOOSTED_SPACE, lambda settings, fold: f1.evaluate(
+        fit(settings, vectors.filter(F.col("fold") != fold)).transform(vectors.filter(F.col("fold") == fold))), trials, FOLDS, SEED, threads=8)
+    best = best_trial(done)
+    PipelineModel(stages=[*prepared.stages, fit(done[best].settings, vectors)]).write().overwrite().save(f"{out}/best_model")
+    vectors.unpersist()
+    rows = [(at, {k: str(v) for k, v in t.settings.items()}, t.folds, t.score, t.stopped, at == best) for at, t in enumerate(done)]
+    spark.createDataFrame(rows, "trial int, params map<string,string>, fold_f1 array<double>, mean_f1 double, stopped boolean, best boolean").write.parquet(f"{out}/trials")
+    return spark.read.parquet(f"{out}/trials").orderBy("trial")
+
+
 def best_settings(trials: DataFrame) -> dict:
     """The settings of the best row of a trial table of ``tune``."""
     best = trials.filter("best").first()["params"]
@@ -274,37 +303,36 @@ def native_importance(spark: SparkSession, root: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
-def permutation_importance(spark: SparkSession, root: str, repeats: int = 10) -> DataFrame:
-    """Accuracy lost when each measure is permuted across all rows, over ``repeats`` permutations.
+def accuracy_lost(spark: SparkSession, model: PipelineModel, rows: DataFrame, measures, repeats: int) -> DataFrame:
+    """Mean and deviation of the accuracy that ``model`` loses when one measure is permuted across all rows.
 
-    A permutation pairs the row at place ``i`` of one seeded hash order with
-    the row at place ``i`` of another, so it is exact and distributed.  One
-    permutation per repeat serves every measure in turn; all variants are
-    scored by a single transform.
+    Rows are numbered once in random order.  In each repeat row ``i`` takes the values of row
+    ``a i + b`` modulo the number of rows, with ``a`` free of common factors with it, so that
+    every row lends its values once.  Only the numbered rows are written, however many repeats.
     """
-    from claimflow.operators.ordered import hash_rank
+    numbered = materialize(hash_rank(rows, "claim_ref", seed=SEED).select("rank", "label", *measures), spark, "numbered")
+    n, rng = numbered.count(), random.Random(SEED)
+    steps = [a for a in (rng.randrange(1, n + 1) for _ in range(100 * repeats)) if math.gcd(a, n) == 1][:repeats]
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    scores = model.transform(numbered).agg(right.alias("accuracy")).select(F.lit(-1).alias("repeat"), F.lit("none").alias("permuted"), "accuracy")
+    for repeat, step in enumerate(steps):
+        lent = numbered.select((F.pmod(F.col("rank") * step + rng.randrange(n), F.lit(n)) + 1).alias("rank"), F.struct(*measures).alias("lent"))
+        variants = [F.struct(F.lit(m).alias("permuted"), *[(F.col(f"lent.{c}") if c == m else F.col(c)).alias(c) for c in measures]) for m in measures]
+        mixed = numbered.join(lent, "rank").select("label", F.explode(F.array(*variants)).alias("row")).select("label", "row.*")
+        scores = scores.unionByName(model.transform(mixed).groupBy("permuted").agg(right.alias("accuracy")).withColumn("repeat", F.lit(repeat)))
+    scores = materialize(scores, spark, "permuted_accuracy")
+    whole = scores.filter("repeat = -1").first()["accuracy"]
+    drop = F.lit(whole) - F.col("accuracy")
+    return scores.filter("repeat >= 0").groupBy(F.col("permuted").alias("feature")).agg(
+        F.avg(drop).alias("mean_drop"), F.stddev_pop(drop).alias("std_drop")).orderBy("feature")
+
+
+def permutation_importance(spark: SparkSession, root: str, repeats: int = 10) -> DataFrame:
+    """Accuracy that a forest loses when each measure is permuted across all labelled history claims."""
     measures = list(L.MODEL_MEASURES)
-    base = materialize(labelled_history(spark, root).select("claim_ref", "label", *measures), spark, "perm_base")
-    pipe = L.classifier_pipeline(L.forest(SEED, numTrees=50, maxDepth=8), measures, ())
-    model = pipe.fit(L.with_label(base))
-    reps = spark.range(repeats).select(F.col("id").cast("int").alias("repeat"))
-    rows = base.crossJoin(F.broadcast(reps)).withColumn("_key", F.concat_ws("#", "claim_ref", "repeat"))
-    place = hash_rank(rows, "_key", ["repeat"], seed=SEED, out="_place")
-    donor = hash_rank(rows.select("repeat", "_key", *measures), "_key", ["repeat"], seed=SEED + 1, out="_place")
-    donor = donor.select("repeat", "_place", *[F.col(m).alias(f"_d_{m}") for m in measures])
-    paired = materialize(place.join(donor, ["repeat", "_place"]), spark, "perm_pairs")
-    variants = None
-    for m in measures:
-        v = paired.select("claim_ref", "label", "repeat", F.lit(m).alias("feature"),
-                          *[(F.col(f"_d_{m}") if c == m else F.col(c)).alias(c) for c in measures])
-        variants = v if variants is None else variants.unionByName(v)
-    permuted = model.transform(variants).select("feature", "repeat", "label", "prediction")
-    acc = permuted.groupBy("feature", "repeat").agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"))
-    base_acc = model.transform(base).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("b"))
-    drops = acc.crossJoin(base_acc).select("feature", (F.col("b") - F.col("acc")).alias("drop"))
-    return drops.groupBy("feature").agg(F.avg("drop").alias("mean_drop"),
-                                        F.stddev_pop("drop").alias("std_drop")).orderBy("feature")
+    rows = materialize(labelled_history(spark, root).select("claim_ref", "label", *measures), spark, "permutation")
+    model = L.classifier_pipeline(L.forest(SEED, numTrees=50, maxDepth=8), measures, ()).fit(L.with_label(rows))
+    return accuracy_lost(spark, model, rows, measures, repeats)
 
 
 def fit_bundle(spark: SparkSession, root: str, path: str, name: str = "boosted",
