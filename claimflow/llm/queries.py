@@ -26,8 +26,13 @@ MIX = {"weights": (3, 1, 2), "share": 1.5, "max_copies": 2}
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words that a mix of 150% of the corpus takes of each document, sources weighing 3, 1 and 2 in turn."""
-    plan, _ = mixing.mix_plan(spark, _table(spark, sf_dir, "documents"), **MIX)
+    """Words that a mix of 150% of the corpus takes of each document, sources weighing 3, 1 and 2 in turn.
+
+    Longer documents hold more connected text and are wanted more often, at most five times for
+    three of a very short one.
+    """
+    docs = _table(spark, sf_dir, "documents").withColumn("liking", 0.75 + F.least(F.length("text"), F.lit(4000)) / 8000)
+    plan, _ = mixing.mix_plan(spark, docs, preference="liking", **MIX)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
