@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from claimflow.llm import (components, decontamination, language_models, languages, licenses, lines, mixing, simhash,
+from claimflow.llm import (components, decontamination, language_models, languages, licenses, lines, mixing, queries, simhash,
                            token_codes, url_rules, vectors)
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -105,6 +105,20 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert mixing.mixed(spark, no_docs).count() == 0
 
 
+def test_longer_documents_are_taken_more_often_and_targets_are_met(spark, tmp_path):
+    """Source a is large, so that b and c are wanted twice over."""
+    rows = [(i, "word " * (i * 37 % 800 + 1), "a" if i % 10 else "bc"[i // 10 % 2]) for i in range(4000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    source = {i: s for i, _, s in rows}
+    got = queries.mixed_sources(spark, str(tmp_path)).collect()
+    for name in "abc":
+        own = [r for r in got if source[r.doc_id] == name]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 800
+        assert name == "a" or own[0].target == 2 * own[0].source_size
+    copies = [[r.taken / r.size for r in got if source[r.doc_id] == "a" and r.size // 400 == k] for k in (0, 1)]
+    assert sum(copies[1]) / len(copies[1]) > 1.1 * sum(copies[0]) / len(copies[0])
+
+
 def test_preferred_documents_are_taken_more_often(spark):
     docs = spark.createDataFrame([(i, "w w w", "a", float(i % 2 * 3 + 1)) for i in range(4000)], "doc_id long, text string, source string, liking double")
     plan, _ = mixing.mix_plan(spark, docs, share=0.4, preference="liking")
@@ -135,6 +149,13 @@ def test_token_files_hold_all_documents_in_order(spark, odd_docs, no_docs):
     assert token_codes.read_codes(spark, token_codes.write_codes(spark, no_docs, path)).count() == 0
 
 
+def test_special_strings_in_texts_are_encoded_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["<|endoftext|>", "made up <|endoftext|> text", "end<|endoftext|>end", " <|endoftext|>  <|endoftext|>\n", "<|endof text|>"]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_codes.WordwiseEncoder(path).encode(texts)] == expected
+
+
 def test_texts_between_blanks_are_encoded_as_in_the_whole():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = np.random.default_rng(3)
