@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.text import clean_text
 from claimflow.operators import decisions as D
+from claimflow.operators.ordered import exact_quantiles, hash_rank, join_on
 from claimflow.plans.inputs import scored_claims
 from claimflow.plans.sql_parts import QUOTA, ZONED, clean_sql, latest_sql
+from claimflow.session import materialize
 
 LOW, HIGH = 0.3, 0.7
 UNIT = 169
@@ -39,6 +41,21 @@ def approval_quota(spark: SparkSession, root: str) -> DataFrame:
     return quota_claims(spark, root).select("claim_ref", "client_code", "decision", "final_decision", "blocked")
 
 
+def audit_sample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """One in twenty automated decisions of each month and kind, drawn for a check by people.
+
+    Claims are drawn in a random order that depends on ``seed`` and their references alone.
+    ``weight`` says for how many decisions of its group each drawn one speaks.
+    """
+    group = ["month", "final_decision"]
+    automated = quota_claims(spark, root).where(F.col("final_decision") != D.REVIEW).select(
+        "claim_ref", F.date_format("day", "yyyy-MM").alias("month"), "final_decision")
+    automated = materialize(automated, spark, "automated")
+    sizes = automated.groupBy(*group).agg(F.count("*").alias("n")).withColumn("drawn", F.ceil(F.col("n") / 20))
+    ranked = join_on(hash_rank(automated, "claim_ref", group, seed), sizes, group)
+    return ranked.where("rank <= drawn").select("claim_ref", *group, (F.col("n") / F.col("drawn")).alias("weight"))
+
+
 def first_claim_of_year(spark: SparkSession, root: str) -> DataFrame:
     """An approval stays only on the client's first claim of the calendar year."""
     return D.first_claim_of_year(zoned_claims(spark, root)).select("claim_ref", "decision", "final_decision")
@@ -92,7 +109,6 @@ def family_decision_gain(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per final decision: count, mean and median amount, mean tenure and mean positive revenue."""
-    from claimflow.operators.ordered import exact_quantiles
     df = quota_claims(spark, root)
     agg = df.groupBy("final_decision").agg(
         F.count(F.lit(1)).alias("claims"), F.avg("amount").alias("mean_amount"),

@@ -251,3 +251,17 @@ def test_backtest_ignores_what_comes_later(spark):
     first, second = [backtest(spark.createDataFrame(r, "model_name string, day date, score double, label int, amount double")).collect() for r in (rows, turned)]
     assert [r.month for r in first] == ["2025-02", "2025-03", "2025-04"]
     assert first[:2] == second[:2] and first[2][:5] == second[2][:5] and first[2] != second[2]
+
+
+def test_audit_sample_speaks_for_all_decisions(spark, data_root):
+    from collections import Counter
+
+    from claimflow.plans import routing
+    root = f"{data_root}/odd"
+    rows = routing.quota_claims(spark, root).where("final_decision <> -1").collect()
+    sizes = Counter((r.day and r.day.strftime("%Y-%m"), r.final_decision) for r in rows)
+    first, again, other = [{r.claim_ref: r for r in routing.audit_sample(spark, root, seed).collect()} for seed in (1, 1, 2)]
+    assert first == again and first.keys() != other.keys()
+    drawn = Counter((r.month, r.final_decision) for r in first.values())
+    assert drawn == {g: -(-n // 20) for g, n in sizes.items()}
+    assert all(abs(r.weight * drawn[r.month, r.final_decision] - sizes[r.month, r.final_decision]) < 1e-9 for r in first.values())
