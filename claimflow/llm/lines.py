@@ -149,6 +149,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float
     the longer one is left.  Of each connected group the occurrence in the smallest document id, at
     the first place, stays.  Lines under ``min_words``
     words are linked to equal ones only, and lines without words stay always.  Null texts stay null; rows that repeat id and text are treated alike.
+    Columns of ``docs`` that have the names of the added ones are replaced.
     """
     cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = materialize(cut.mapInArrow(_read_lines(min_words), "doc_id long, text_hash long, place int, line long, words binary"), spark, "lines")
@@ -164,7 +165,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float
     rows = docs.select(F.struct("*").alias("doc"))
     joined = rows.join(dropped, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("hash")), "left")
     kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("places", i)), "\n")
+    count = lambda items: F.when(items.isNull(), 0).otherwise(F.size(items))
     return joined.select(
         F.col("doc").withField("text", F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(kept)).alias("doc"),
-        F.coalesce(F.size(F.split("doc.text", "\n")), F.lit(0)).alias("n_lines"), F.coalesce(F.size("places"), F.lit(0)).alias("n_dropped")
-    ).select("doc.*", "n_lines", "n_dropped")
+        count(F.split("doc.text", "\n")).alias("n_lines"), count(F.col("places")).alias("n_dropped")
+    ).select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

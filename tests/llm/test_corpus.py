@@ -232,6 +232,13 @@ def test_one_of_each_group_of_lines_stays(spark, odd_docs, no_docs):
     assert lines.drop_repeated_lines(spark, no_docs).count() == 0
 
 
+def test_columns_with_the_names_of_counts_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "one\none", "x", 7), (2, None, "y", 8)], "doc_id long, text string, n_lines string, n_dropped int")
+    found = lines.drop_repeated_lines(spark, docs)
+    assert found.columns == ["doc_id", "text", "n_lines", "n_dropped"]
+    assert {tuple(r) for r in found.collect()} == {(1, "one", 2, 1), (2, None, 0, 0)}
+
+
 def test_short_lines_are_dropped_when_equal_only(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.\n\nhome"), (2, "all  rights reserved.\n\nHome"), (3, "no rights reserved.\n \nhome page")], "doc_id long, text string")
     found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark, docs).collect()}
