@@ -64,12 +64,26 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.02) -> LanguageModel:
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """Inverse document frequencies of all hashed n-grams, counted over every row of the one text column."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        holding = np.zeros(WIDTH + 1, np.int64)  # the last one counts the texts
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                holding[:WIDTH] += gram_counts(text) > 0
+                holding[WIDTH] += 1
+        yield pd.DataFrame({"gram": np.flatnonzero(holding), "n": holding[holding > 0]})
+
+    found = texts.mapInPandas(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    holding = np.zeros(WIDTH + 1)
+    holding[found["gram"].to_numpy(np.int64)] = found["n"]
+    return np.log((1 + holding[WIDTH]) / (1 + holding[:WIDTH])) + 1
+
+
+def train(texts: list[str], labels: list[str], idf: np.ndarray, epochs: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.02) -> LanguageModel:
     """Fits weights on nine tenths of the texts and the temperature on the others."""
     languages = sorted(set(labels))
     rows = [(at := np.flatnonzero(c := gram_counts(t)), c[at].astype(float)) for t in texts]
-    seen = np.bincount(np.concatenate([at for at, _ in rows]), minlength=WIDTH) if rows else np.zeros(WIDTH)
-    idf = np.log((1 + len(rows)) / (1 + seen)) + 1
     vectors = [(at, (x := n * idf[at]) / np.sqrt(x @ x)) for at, n in rows]
     truth = np.array([languages.index(x) for x in labels], int)
     # z and n are the leader's sums of gradients and of their squares; weights follow from them.
@@ -106,25 +120,27 @@ def draw_texts(spark: SparkSession, usable: DataFrame, per_language: int) -> Dat
 
 
 def learn_languages(spark: SparkSession, labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
-    """A model from ``text`` and ``lang`` of a bounded sample of ``labelled``.
+    """A model from ``text`` and ``lang`` of ``labelled``.
 
-    Copies of a text count once, so no group of
-    copies can fill the one task that trains.  Rows without text or language are left out.
+    Document frequencies come from all rows, the weights from a sample of about ``per_language``
+    texts of each language.  Copies count once in the sample, so no group of copies can fill the
+    one task that trains.  Rows without text or language are left out.
     """
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
     sample = draw_texts(spark, usable, per_language)
+    idf = inverse_frequencies(usable.select("text"))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "lang": []}), *batches]).sort_values(["text", "lang"])
         rows = rows.sample(frac=1, random_state=0)
-        model = train(rows["text"].tolist(), rows["lang"].tolist())
-        yield pd.DataFrame({"languages": [model.languages], "idf": [model.idf.tobytes()], "weights": [model.weights.tobytes()], "temperature": [model.temperature]})
+        model = train(rows["text"].tolist(), rows["lang"].tolist(), idf)
+        yield pd.DataFrame({"languages": [model.languages], "weights": [model.weights.tobytes()], "temperature": [model.temperature]})
 
-    found = sample.coalesce(1).mapInPandas(fit, "languages array<string>, idf binary, weights binary, temperature double").first()
+    found = sample.coalesce(1).mapInPandas(fit, "languages array<string>, weights binary, temperature double").first()
     if not found or not found["languages"]:
         return LanguageModel([], np.zeros(WIDTH), np.zeros((WIDTH, 0)))
     languages = list(found["languages"])
-    return LanguageModel(languages, np.frombuffer(found["idf"]), np.frombuffer(found["weights"]).reshape(WIDTH, -1), found["temperature"])
+    return LanguageModel(languages, idf, np.frombuffer(found["weights"]).reshape(WIDTH, -1), found["temperature"])
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
