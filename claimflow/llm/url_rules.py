@@ -47,13 +47,30 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(parts(host, r"\.", "h:"), parts(path, r"[/._~%+-]+", "p:")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Association rules from URL tokens to verdicts: ``antecedent``, ``verdict``, ``confidence``, ``support``.
+def token_groups(labelled: DataFrame, min_support: float) -> DataFrame:
+    """``token`` and ``group``: the first of the tokens that always occur together, for each that reaches ``min_support``.
+
+    Mining lists every combination of frequent tokens, which doubles with each word of a site's
+    template; such words are one item here.  The support bounds the number of rows.
+    """
+    kinds = labelled.groupBy("tokens").agg(F.count("*").alias("n"))
+    held = kinds.select("n", F.xxhash64("tokens").alias("of"), F.explode("tokens").alias("token"))
+    # Tokens of the same sets have the same sums of the sets' hashes.
+    seen = held.groupBy("token").agg(F.sum("n").alias("n"), F.bit_xor("of").alias("one"), F.bit_xor(F.xxhash64("of", F.lit("again"))).alias("two"))
+    places = seen.where(F.col("n") >= min_support * labelled.count()).groupBy("n", "one", "two").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return places.select(F.col("tokens")[0].alias("group"), F.explode("tokens").alias("token"))
+
+
+def mine_rules(labelled: DataFrame, groups: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Association rules from groups of URL tokens to verdicts: ``antecedent``, ``verdict``, ``confidence``, ``support``.
 
     ``labelled`` has ``tokens`` and ``verdict``.  A rule needs both least values and must
     make its verdict likelier than it is anyway (lift over 1).
     """
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(VERDICT), F.col("verdict"))).alias("items"))
+    kinds = labelled.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    items = kinds.join(groups, "token").groupBy("tokens").agg(F.collect_set("group").alias("groups"))
+    verdict = F.concat(F.lit(VERDICT), F.col("verdict"))
+    baskets = labelled.join(items, "tokens", "left").select(F.array_append(F.coalesce("groups", F.array().cast("array<string>")), verdict).alias("items"))
     mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
     aimed = mined.where(F.col("consequent")[0].startswith(VERDICT) & (F.col("lift") > 1))
     return aimed.select("antecedent", F.expr(f"substring(consequent[0], {len(VERDICT) + 1})").alias("verdict"), "confidence", "support")
@@ -74,13 +91,16 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
     read = pages.select("page_id", host.alias("host"), path.alias("path"), stated_rule(rules, host, path).alias("stated"),
                         F.array_sort(url_tokens(host, path)).alias("tokens"))
     rows = materialize(read, spark, "urls")
-    learned = materialize(mine_rules(rows.where("stated is not null").select("tokens", F.col("stated.verdict").alias("verdict")),
-                                     min_support, min_confidence), spark, "url_rules")
+    labelled = rows.where("stated is not null").select("tokens", F.col("stated.verdict").alias("verdict"))
+    groups = materialize(token_groups(labelled, min_support), spark, "url_tokens")
+    learned = materialize(mine_rules(labelled, groups, min_support, min_confidence), spark, "url_rules")
     learned = learned.withColumn("id", F.xxhash64("antecedent", "verdict"))
-    index = learned.select("id", F.size("antecedent").alias("need"), "verdict", "confidence", "support", F.explode("antecedent").alias("token"))
+    index = learned.select("id", F.size("antecedent").alias("need"), "verdict", "confidence", "support", F.explode("antecedent").alias("group"))
     kinds = rows.where("stated is null").select("tokens").distinct()
-    held = kinds.select("tokens", F.explode("tokens").alias("token")).join(index, "token").groupBy("tokens", "id").agg(
-        F.count("*").alias("held"), F.first(F.struct("confidence", "support", "need", "verdict")).alias("rule"))
-    best = materialize(held.where("held = rule.need").groupBy("tokens").agg(F.max("rule").alias("best")), spark, "url_rules")
+    # Any token of a group stands for it: the combinations of its tokens all have the same support and confidence.
+    parts = kinds.select("tokens", F.explode("tokens").alias("token")).join(groups, "token").groupBy("tokens", "group").agg(F.count("*").alias("length"))
+    held = parts.join(index, "group").groupBy("tokens", "id", "need", "confidence", "support", "verdict").agg(
+        F.count("*").alias("held"), F.sum("length").alias("length"))
+    best = materialize(held.where("held = need").groupBy("tokens").agg(F.max(F.struct("confidence", "support", "length", "verdict")).alias("best")), spark, "url_rules")
     return rows.join(best, "tokens", "left").select(
         "page_id", "host", "path", "stated.rule", F.coalesce("stated.verdict", "best.verdict", F.lit(default)).alias("verdict"))
