@@ -1,7 +1,7 @@
 """Finding licence notices in documents by exact set containment.
 
-All steps are DataFrame functions.  A notice counts as found when a block of a document
-holds at least ``threshold`` of the notice's distinct words.
+All steps are DataFrame functions.  A notice counts as found when a passage of its own length
+holds at least ``threshold`` of its distinct words.
 """
 
 from __future__ import annotations
@@ -15,19 +15,31 @@ from claimflow.session import materialize
 #: Phrases that name a licence, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Usual short notices, with their labels.
+#: Usual notices and licence texts, with their labels.
 NOTICES = [
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+            "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+            "this permission notice shall be included in all copies or substantial portions of the Software."),
     ("apache", "Licensed under the Apache License, Version 2.0."),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+               "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
+               "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
+               "either express or implied."),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
@@ -42,26 +54,34 @@ def _blocks(words: Column, span: int) -> Column:
     return F.transform(starts, lambda at: F.slice(words, at, 2 * span))
 
 
+def _closest(words: Column, notice: Column, length: Column) -> Column:
+    """The most distinct words of a notice that ``length`` words in a row hold."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.array_contains(notice, F.element_at(words, at)))
+    return F.array_max(F.transform(starts, lambda at: F.size(F.array_intersect(F.slice(words, at, length), notice))))
+
+
 def find_notices(spark: SparkSession, docs: DataFrame, notices: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``label`` and ``score``: the largest share of a notice's words in a block of the text.
+    """``doc_id``, ``text_hash``, ``label`` and ``score``: the largest share of a notice's words in a passage of its length.
 
     An exact set-similarity join.  Words are ordered from the rarest to the most frequent among the
     blocks; a notice and a block that share enough words must share one in the first part
     of both (prefix), the block must be long enough (length), and enough words must follow
     the shared one (position).  Words that no notice has cannot count and are left out
     before the join.  Notices without words match nothing.  Blocks are twice as long as
-    the longest notice and overlap by half, so line breaks don't hide a notice.
+    the longest notice and overlap by half, so line breaks don't hide a notice.  In the blocks
+    that hold enough words, these must also stand together: in as many words as the notice
+    has, and a few more where ``threshold`` allows other words between them.
     """
     wanted = notices.select(F.xxhash64("label", "text").alias("notice"), "label", plain_words(notices["text"]).alias("words"))
     wanted = materialize(wanted.select("notice", "label", F.size("words").alias("n_words"), F.array_distinct("words").alias("words"))
-                         .where("n_words > 0").withColumn("need", F.ceil(F.size("words") * threshold - 1e-9).cast("int")), spark, "notices")
-    span, least, vocabulary = wanted.agg(F.max("n_words"), F.min("need"), F.array_distinct(F.flatten(F.collect_set("words")))).first()
+                         .where("n_words > 0").withColumn("length", F.ceil(F.col("n_words") / threshold).cast("int")).withColumn("need", F.ceil(F.size("words") * threshold - 1e-9).cast("int")), spark, "notices")
+    span, least, vocabulary = wanted.agg(F.max("length"), F.min("need"), F.array_distinct(F.flatten(F.collect_set("words")))).first()
     known = F.array(*[F.lit(w) for w in vocabulary]).cast("array<string>")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(docs["text"]).alias("words"))
-    blocks = texts.select("doc_id", "text_hash", F.explode_outer(_blocks(F.col("words"), span or 1)).alias("block")).select(
-        "doc_id", "text_hash", F.array_sort(F.array_intersect("block", known)).alias("block"))
+    blocks = texts.select("doc_id", "text_hash", F.posexplode_outer(_blocks(F.col("words"), span or 1)).alias("nth", "block")).select(
+        "doc_id", "text_hash", "nth", F.array_sort(F.array_intersect("block", known)).alias("block"))
     # Blocks with the same words are one: each is compared once, whatever number of documents has it.
-    found = materialize(blocks.where(F.size("block") >= (least or 1)).distinct(), spark, "blocks")
+    found = materialize(blocks.where(F.size("block") >= (least or 1)), spark, "blocks")
     sets = found.groupBy("block").count()
     tokens = materialize(sets.select(F.xxhash64("block").alias("set"), "count", F.size("block").alias("n"), F.explode("block").alias("word")), spark, "blocks")
     order = materialize(tokens.groupBy("word").agg(F.sum("count").alias("frequency")), spark, "blocks")
@@ -76,7 +96,16 @@ def find_notices(spark: SparkSession, docs: DataFrame, notices: DataFrame, thres
     candidates = places(tokens, "set").join(prefix, "word").where(enough & (F.col("place") <= F.col("n") - F.col("need") + 1)).select("set", "notice").distinct()
     shared = (candidates.join(sets.select("block", F.xxhash64("block").alias("set")), "set").join(wanted, "notice")
               .withColumn("score", F.size(F.array_intersect("block", "words")) / F.size("words")).where("score >= need / size(words)"))
-    return found.join(shared.select("block", "label", "score"), "block").groupBy("doc_id", "text_hash", "label").agg(F.max("score").alias("score"))
+    # Few blocks get this far; their words are read again, in order.
+    near = materialize(found.join(shared.select("block", "notice"), "block").groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("nth", "notice")).alias("places")), spark, "blocks")
+    near = near.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")
+    again = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(near, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    passages = again.select("doc_id", "text_hash", plain_words(F.col("text")).alias("words"), "places").select(
+        "doc_id", "text_hash", "words", F.explode("places").alias("place")).select(
+        "doc_id", "text_hash", F.slice("words", F.col("place.nth") * (span or 1) + 1, 2 * (span or 1)).alias("passage"), "place.notice")
+    held = passages.join(wanted, "notice").withColumn("held", _closest(F.col("passage"), F.col("words"), F.col("length"))).where("held >= need")
+    return held.groupBy("doc_id", "text_hash", "label").agg(F.max(F.col("held") / F.size("words")).alias("score"))
 
 
 def license_scan(spark: SparkSession, docs: DataFrame, notices: DataFrame | None = None, threshold: float = 0.9) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -296,6 +298,65 @@ def test_urls_are_judged_by_the_longest_rule_and_by_mined_ones(spark):
     assert url_rules.judge_urls(spark, pages.limit(0), rules).count() == 0
 
 
+def test_words_of_a_site_template_are_one_item(spark):
+    template = "-".join(f"w{i}" for i in range(30))
+    urls = [f"http://a.net/{template}/{i}" for i in range(40)] + [f"http://b.example.net/en/good/{i}" for i in range(40)]
+    urls += [f"http://c.org/{template}/1", "http://c.org/w7/1", "http://c.org/good/w7", "http://c.org/other"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(spark, pages, [("net/", "block"), ("example.net/en/", "allow")], min_support=0.1).collect()}
+    assert [got[i] for i in (80, 81, 83)] == ["block", "block", "allow"]
+    assert len(got) == len(urls)
+
+
+def test_mined_url_rules_equal_a_count_of_all_combinations(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(120):
+        tokens = {t for t in "abcd" if rng.random() < 0.5}
+        tokens |= {"e", "f"} if "a" in tokens else set()  # always together with a
+        rows.append((sorted(tokens), "block" if ("b" in tokens) == (rng.random() < 0.9) else "allow"))
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    groups = url_rules.token_groups(labelled, 0.05)
+    assert {(r.token, r.group) for r in groups.collect()} == {("a", "a"), ("e", "a"), ("f", "a"), ("b", "b"), ("c", "c"), ("d", "d")}
+    expected = {}
+    for size in range(1, 5):
+        for need in combinations("abcd", size):
+            held = [v for t, v in rows if set(need) <= set(t)]
+            for verdict in ("allow", "block"):
+                n, every = held.count(verdict), sum(v == verdict for _, v in rows)
+                if n >= 0.05 * len(rows) and n / len(held) >= 0.6 and n / len(held) > every / len(rows):
+                    expected[need, verdict] = (n / len(held), n / len(rows))
+    mined = {(tuple(sorted(r.antecedent)), r.verdict): (r.confidence, r.support) for r in url_rules.mine_rules(labelled, groups, 0.05, 0.6).collect()}
+    assert mined.keys() == expected.keys() and len(mined) > 3
+    assert all(mined[k] == pytest.approx(expected[k]) for k in mined)
+
+
+def test_notices_equal_a_search_of_every_passage(spark):
+    rng = random.Random(5)
+    notices = licenses.NOTICES
+    filler = "the film was released in may critics at a university said this work of art came under review for all".split()
+    texts = ["The film was released in May. Critics at MIT said a license to drive came under review."]
+    for i in range(60):
+        words = plain(notices[i % len(notices)][1])
+        for _ in range(rng.choice([0, 0, 1, 3, 8])):  # other words between, or in the place of, those of the notice
+            words[rng.randrange(len(words))] = rng.choice(filler)
+            words.insert(rng.randrange(len(words)), rng.choice(filler))
+        around = [[rng.choice(filler) for _ in range(rng.choice([0, 5, 150, 700]))] for _ in range(2)]
+        texts.append(" ".join([*around[0], *words, *around[1]]))
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        words = plain(text)
+        for label, notice in notices:
+            has = plain(notice)
+            length = math.ceil(len(has) / 0.9)
+            best = max(len(set(words[at:at + length]) & set(has)) for at in range(len(words)))
+            if best >= math.ceil(len(set(has)) * 0.9 - 1e-9):
+                expected.add((doc_id, label))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.label) for r in licenses.find_notices(spark, docs, licenses.notice_table(spark)).collect()}
+    assert got == expected and len(got) > 25 and not any(d == 0 for d, _ in got)
+
+
 def test_licences_by_phrase_and_notice(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, "x MIT License, mit license"), (2, "Licensed under\nCC BY-NC 4.0."), (3, "my license"), (4, None),
                                   (5, "released under the new license")], "doc_id long, text string")
