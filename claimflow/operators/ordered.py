@@ -82,7 +82,7 @@ def _value_range(v: Column) -> Column:
     return F.when(v == 0, 0).otherwise(F.signum(v) * size).cast("int")
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=(), weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per group.
 
     For ``n`` values the p-quantile sits at 0-based rank ``h = p (n - 1)`` and interpolates
@@ -90,11 +90,12 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: dict[str, float], by=(
     value, and these counts are added up over narrow ranges of values.  Running sums over
     the ranges show where a rank lies, and only the values of that range are put in order,
     so no task holds the rows or all the values of a group.  NULL and NaN values are ignored;
-    a group with no value gets NULL.
+    a group with no value gets NULL.  With ``weight``, a row stands for that many equal ones.
     """
     by = _as_list(by)
     v = F.col(value_col).cast("double")
-    counts = df.groupBy(*by, F.when(~F.isnan(v), v).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*by, F.when(~F.isnan(v), v).alias("_v")).agg(
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     counts = materialize(counts.withColumn("_range", _value_range(F.col("_v"))), df.sparkSession, "quantile_counts")
     held = counts.filter(F.col("_v").isNotNull())
 
