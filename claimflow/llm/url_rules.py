@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import LOWER, UPPER
+from claimflow.llm.hot_keys import join_lookup
 from claimflow.session import materialize
 
 #: Prefix of the item that carries a label in a mined transaction.
@@ -70,7 +71,7 @@ def mine_rules(labelled: DataFrame, groups: DataFrame, min_support: float, min_c
     kinds = labelled.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
     items = kinds.join(groups, "token").groupBy("tokens").agg(F.collect_set("group").alias("groups"))
     verdict = F.concat(F.lit(VERDICT), F.col("verdict"))
-    baskets = labelled.join(items, "tokens", "left").select(F.array_append(F.coalesce("groups", F.array().cast("array<string>")), verdict).alias("items"))
+    baskets = join_lookup(labelled, items, "tokens").select(F.array_append(F.coalesce("groups", F.array().cast("array<string>")), verdict).alias("items"))
     mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
     aimed = mined.where(F.col("consequent")[0].startswith(VERDICT) & (F.col("lift") > 1))
     return aimed.select("antecedent", F.expr(f"substring(consequent[0], {len(VERDICT) + 1})").alias("verdict"), "confidence", "support")
@@ -102,5 +103,5 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
     held = parts.join(index, "group").groupBy("tokens", "id", "need", "confidence", "support", "verdict").agg(
         F.count("*").alias("held"), F.sum("length").alias("length"))
     best = materialize(held.where("held = need").groupBy("tokens").agg(F.max(F.struct("confidence", "support", "length", "verdict")).alias("best")), spark, "url_rules")
-    return rows.join(best, "tokens", "left").select(
+    return join_lookup(rows, best, "tokens").select(
         "page_id", "host", "path", "stated.rule", F.coalesce("stated.verdict", "best.verdict", F.lit(default)).alias("verdict"))
