@@ -47,6 +47,12 @@ def test_close_pairs_equal_all_pairs(spark):
     assert {(r.a, r.b) for r in found} == expected
 
 
+def test_close_pairs_send_no_table_through_the_driver(spark):
+    prints = simhash.materialize(spark.range(50).toDF("print"), spark, "prints")
+    plan = simhash.close_pairs(prints)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_near_duplicates_keep_one_row_of_each_group(spark, odd_docs, no_docs):
     rows = simhash.near_duplicates(spark, odd_docs).collect()
     assert len(rows) == odd_docs.count()
