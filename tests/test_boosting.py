@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from claimflow.operators import learn as L
+from claimflow.operators.boosting import CrossValidation
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,23 @@ def test_missing_labels_and_no_rows_are_errors(vectors):
         L.boosted().fit(vectors.where("false"))
     with pytest.raises(Exception, match="must not be missing"):
         L.boosted().fit(vectors.withColumn("label_d", F.lit(None).cast("double")))
+
+
+def test_folds_are_validated_together_as_one_by_one(spark, vectors):
+    rows = vectors.withColumn("fold", (F.xxhash64("features", "weight") % 3 + 3) % 3).cache()
+    trees = L.boosted(1, weight="weight", subsamplingRate=1.0)
+    maps = [{trees.maxIter: n, trees.maxDepth: d} for n, d in ((3, 2), (6, 2), (4, 3))]
+    spark.sparkContext.setJobGroup("folds", "joint validation")
+    try:
+        search = CrossValidation(rows, trees, maps, 3)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("folds"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 5 + 4 * 3 + 2 * 2 + 3  # a job per level and per number of trees, whatever the folds
+    f1 = MulticlassClassificationEvaluator(labelCol="label_d", metricName="fMeasureByLabel", metricLabel=1.0)
+    for setting, params in enumerate(maps):
+        for fold, model in enumerate(search.models(setting)):
+            seen, unseen = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+            assert np.allclose(chances(model, unseen), chances(trees.fit(seen, params), unseen), atol=1e-6)
+            assert search.f1[setting, fold] == pytest.approx(f1.evaluate(model.transform(unseen)))
+    assert search.means[search.best] == max(search.means)
