@@ -45,6 +45,22 @@ def test_poor_trials_stop_and_no_others():
     assert done[best_trial(done)].score == max(whole)
 
 
+def test_pairs_are_announced_together_before_they_are_scored():
+    announced, calls, score = [], [], _objective(3)
+
+    def ahead(pairs):
+        calls.append(len(pairs))
+        announced.extend(pairs)
+
+    def known(settings, fold):
+        assert (settings, fold) in announced
+        return score(settings, fold)
+
+    done = adaptive_search(SPACE, known, trials=20, folds=5, seed=1, ahead=ahead)
+    assert done == adaptive_search(SPACE, score, trials=20, folds=5, seed=1)
+    assert calls[0] == 5 * 5 + 5 and len(calls) == 1 + 10 + sum(len(t.folds) > 1 for t in done[5:])
+
+
 def test_the_best_settings_are_refitted_and_saved(spark, data_root, tmp_path):
     trials = modeling.tune_adaptive(spark, f"{data_root}/sf0.001", trials=6, out=str(tmp_path)).collect()
     (best,) = [t for t in trials if t.best]
