@@ -73,7 +73,7 @@ c AS (SELECT 'export' AS source, claim_ref, client_code, {day_sql('qualified_on'
 SELECT source, c.claim_ref, CASE WHEN known THEN count(v.claim_ref) END AS prior_claims,
        CASE WHEN known THEN count(v.claim_ref) FILTER (WHERE v.justified IN (0, 1)) END AS prior_decided,
        CASE WHEN known THEN count(v.claim_ref) FILTER (WHERE v.justified = 1) END AS prior_justified,
-       CASE WHEN known THEN coalesce(avg(v.amount), 0.0) END AS prior_amount_mean
+       CASE WHEN known THEN coalesce(CAST(sum(CAST(v.amount AS DECIMAL(28, 6))) AS DOUBLE) / count(v.claim_ref), 0.0) END AS prior_amount_mean
 FROM (SELECT *, client_code IS NOT NULL AND day IS NOT NULL AS known FROM c) c
 LEFT JOIN v ON v.client_code = c.client_code AND v.claim_ref <> c.claim_ref AND CAST(v.exported_at AS TIMESTAMP) < c.day
            AND (v.until IS NULL OR CAST(v.until AS TIMESTAMP) >= c.day)
