@@ -80,3 +80,25 @@ def test_folds_are_validated_together_as_one_by_one(spark, vectors):
             assert np.allclose(chances(model, unseen), chances(trees.fit(seen, params), unseen), atol=1e-6)
             assert search.f1[setting, fold] == pytest.approx(f1.evaluate(model.transform(unseen)))
     assert search.means[search.best] == max(search.means)
+
+
+def test_a_model_that_still_gains_is_not_trained_anew(spark, vectors):
+    trees = L.boosted(1, maxDepth=1, stepSize=0.02, subsamplingRate=1.0)
+    spark.sparkContext.setJobGroup("stopping", "early stopping")
+    try:
+        model, losses = L.fit_until_no_gain(trees, vectors, vectors, patience=3, limit=20)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("stopping"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.getNumTrees == len(losses) == 20
+    assert jobs <= 5 + 20 + 2 * 2  # a job per tree of one level, and a few for the losses of every ten trees
+
+
+def test_winners_of_joint_searches_equal_models_fitted_alone(vectors):
+    rows = vectors.withColumn("fold", (F.xxhash64("features", "weight") % 3 + 3) % 3).cache()
+    trees = L.boosted(1, subsamplingRate=1.0)
+    maps = [{trees.maxIter: n, trees.maxDepth: d} for n, d in ((2, 1), (3, 2), (2, 3))]
+    search = CrossValidation(rows, trees, maps, 3, searches=["flat", "flat", "deep"])
+    assert search.winners == {"flat": int(search.means[1] > search.means[0]), "deep": 2}
+    for name, at in search.winners.items():
+        assert np.allclose(chances(search.fitted[name], rows), chances(trees.fit(rows, maps[at]), rows), atol=1e-6)
