@@ -1,6 +1,7 @@
 """Boosted trees against Spark's own on small made-up rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import learn as L
 from claimflow.operators.boosting import CrossValidation
+from claimflow.operators.histograms import read_blocks
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +104,26 @@ def test_winners_of_joint_searches_equal_models_fitted_alone(vectors):
     assert search.winners == {"flat": int(search.means[1] > search.means[0]), "deep": 2}
     for name, at in search.winners.items():
         assert np.allclose(chances(search.fitted[name], rows), chances(trees.fit(rows, maps[at]), rows), atol=1e-6)
+
+
+def test_models_of_all_folds_are_trained_together(spark, vectors):
+    """Each fold's model equals one that never saw the fold."""
+    rows = vectors.select("features", F.col("label_d").cast("int").alias("label"), (F.xxhash64("features", "weight") % 3 + 3).alias("fold"))
+    rows = rows.withColumn("fold", F.col("fold") % 3).cache()
+    trees = L.boosted(1, maxIter=4, maxDepth=2, subsamplingRate=1.0)
+    spark.sparkContext.setJobGroup("models", "models of folds")
+    try:
+        models = L.fold_models(Pipeline(stages=[trees]), rows, 3)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("models"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 5 + 4 * 2 + 2  # a job per level, whatever the number of folds
+    for fold, model in enumerate(models):
+        alone = trees.fit(L.with_label(rows.where(F.col("fold") != fold)))
+        assert np.allclose(chances(model, rows), chances(alone, rows), atol=1e-6)
+
+
+def test_small_batches_become_large_blocks():
+    batch = pa.RecordBatch.from_pydict({"x": [[1.0, 2.0]] * 9000, "y": [1.0] * 9000, "w": [1.0] * 9000, "fold": [0.0] * 9000})
+    blocks = [len(block.column(1)[0].as_py()) // 8 for block in read_blocks(iter([batch] * 10))]
+    assert blocks == [54_000, 36_000]
